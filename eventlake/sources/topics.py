@@ -12,6 +12,7 @@ def publish_events(
     topic: str,
     fmt: str = "parquet",
     options: dict | None = None,
+    mode: str = "append",
 ) -> None:
     """Write keyed events (``key``, ``value`` and optionally ``partition``) to a topic.
 
@@ -29,7 +30,7 @@ def publish_events(
             writer = writer.option(k, v)
         writer.save()
         return
-    writer = rows.write.mode("append").format(fmt)
+    writer = rows.write.mode(mode).format(fmt)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(target)
