@@ -4,14 +4,12 @@ Avro writes a ``long`` or ``int`` as a zigzag varint (seven bits per byte,
 least significant group first, high bit set on every byte but the last) and a
 ``string`` or ``bytes`` value as a ``long`` byte count followed by the bytes.
 
-Encoding builds hex text with built-in expressions and turns it back into
-bytes with ``unhex``, so it stays inside generated code.
-
-Decoding has to walk each payload byte by byte, carrying the position from
-field to field. Written as column expressions that walk needs dozens of
-chained projections whose generated code is too large to run fast, so records
-are read by ``read_records``: a plain loop over one Arrow batch of payloads,
-run as a vectorized pandas UDF.
+Reading has to walk each payload byte by byte, carrying the position from
+field to field, and writing has to emit a variable number of bytes per value.
+As column expressions both need long chains of projections or deeply nested
+expressions whose generated code is too large to compile or run fast, so
+records are read and written by plain loops over one Arrow batch of rows,
+run as vectorized pandas UDFs (``record_reader``, ``record_writer``).
 """
 
 from __future__ import annotations
@@ -20,7 +18,6 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The batch reader below runs on executors; ship its code with the UDF so the
@@ -42,46 +39,57 @@ LONG_MAX_BYTES = 10
 INT_MAX_BYTES = 5
 
 
-def zigzag_encode(n: Column) -> Column:
-    n = n.cast("long")
-    return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
-
-
-def varint_hex(bits: Column) -> Column:
-    """Hex text of the unsigned varint encoding of a 64-bit pattern."""
-    groups = [F.shiftrightunsigned(bits, 7 * k).bitwiseAND(127) for k in range(LONG_MAX_BYTES)]
-    length = F.lit(1)
-    for k in range(1, LONG_MAX_BYTES):
-        length = length + F.when(F.shiftrightunsigned(bits, 7 * k) != 0, 1).otherwise(0)
-    parts = []
-    for k, g in enumerate(groups):
-        byte = F.when(F.lit(k) < length - 1, g.bitwiseOR(128)).otherwise(g)
-        parts.append(F.when(F.lit(k) < length, F.lpad(F.hex(byte), 2, "0")))
-    return F.concat_ws("", *parts)
-
-
-def long_hex(n: Column) -> Column:
-    """Hex text of an Avro ``long``."""
-    return varint_hex(zigzag_encode(n))
+def _varint(u: int) -> bytes:
+    out = bytearray()
+    while True:
+        byte = u & 0x7F
+        u >>= 7
+        if u:
+            out.append(byte | 0x80)
+        else:
+            out.append(byte)
+            return bytes(out)
 
 
-def string_hex(s: Column) -> Column:
-    """Hex text of an Avro ``string``: byte count, then the UTF-8 bytes."""
-    utf8 = s.cast("binary")
-    return F.concat(long_hex(F.octet_length(utf8)), F.hex(utf8))
+def write_record(values, types: tuple[str, ...]) -> bytes | None:
+    """The Avro binary encoding of one flat record; None when a required value is null."""
+    out = bytearray()
+    for v, t in zip(values, types):
+        if t == "null":
+            continue
+        if v is None or (isinstance(v, float) and v != v):
+            return None
+        if t == "boolean":
+            out.append(1 if v else 0)
+        elif t in ("int", "long"):
+            n = int(v)
+            bits = 32 if t == "int" else 64
+            out += _varint(((n << 1) ^ (n >> (bits - 1))) & ((1 << bits) - 1))
+        else:
+            data = v.encode("utf-8") if isinstance(v, str) else bytes(v)
+            out += _varint(len(data) << 1)
+            out += data
+    return bytes(out)
 
 
-def bytes_hex(b: Column) -> Column:
-    return F.concat(long_hex(F.octet_length(b)), F.hex(b))
+def frame_header(schema_id: int) -> bytes:
+    """A zero byte and the schema id as 4 big-endian bytes."""
+    return b"\x00" + (schema_id & 0xFFFFFFFF).to_bytes(4, "big")
 
 
-def boolean_hex(b: Column) -> Column:
-    return F.when(b, F.lit("01")).otherwise(F.lit("00"))
+def record_writer(types: tuple[str, ...], schema_id: int | None):
+    """A vectorized UDF encoding a struct of the record's fields, framed when ``schema_id`` is given."""
+    header = frame_header(schema_id) if schema_id is not None else b""
 
+    def write(fields: pd.DataFrame) -> pd.Series:
+        rows = fields.itertuples(index=False, name=None)
+        encoded = []
+        for row in rows:
+            body = write_record(row, types)
+            encoded.append(None if body is None else header + body)
+        return pd.Series(encoded, dtype=object)
 
-def frame_header_hex(schema_id: int) -> str:
-    """Hex of the frame header: a zero byte and the 4-byte big-endian schema id."""
-    return "00" + format(schema_id & 0xFFFFFFFF, "08X")
+    return F.pandas_udf(write, "binary")
 
 
 def _read_varint(b: bytes, i: int, max_bytes: int):

@@ -38,24 +38,11 @@ def build_user_created(users: DataFrame, published_at: Column | str | None = Non
     )
 
 
-def _field_hex(col: Column, ftype: str) -> Column:
-    if ftype in ("int", "long"):
-        return avro.long_hex(col)
-    if ftype == "string":
-        return avro.string_hex(col)
-    if ftype == "bytes":
-        return avro.bytes_hex(col)
-    if ftype == "boolean":
-        return avro.boolean_hex(col)
-    return F.lit("")
-
-
 def avro_payload(record: AvroRecord, schema_id: int | None = None) -> Column:
     """The Avro binary encoding of the columns named after ``record``'s fields,
     framed (zero byte and 4-byte schema id) when ``schema_id`` is given."""
-    parts = [F.lit(avro.frame_header_hex(schema_id))] if schema_id is not None else []
-    parts += [_field_hex(F.col(f.name), f.type) for f in record.fields]
-    return F.unhex(F.concat(*parts))
+    writer = avro.record_writer(tuple(f.type for f in record.fields), schema_id)
+    return writer(F.struct(*(F.col(f.name) for f in record.fields)))
 
 
 def encode_framed_events(events: DataFrame, record: AvroRecord, schema_id: int, keep: list[str] | None = None) -> DataFrame:
