@@ -12,6 +12,11 @@ def _string_member(doc: Column, key: str) -> tuple[Column, Column]:
     return is_string, F.when(is_string, F.variant_get(doc, f"$.{key}", "string"))
 
 
+# Spark's JSON readers stop after the first value and ignore what follows, so
+# a document must also end with its closing brace (JSON white space allowed).
+ENDS_AS_OBJECT = r"\}[ \t\n\r]*\z"
+
+
 def request_fields(body: Column) -> tuple[Column, Column, Column]:
     """(valid, name, email) of a request body.
 
@@ -23,5 +28,5 @@ def request_fields(body: Column) -> tuple[Column, Column, Column]:
     doc = F.try_parse_json(body)
     name_ok, name = _string_member(doc, "name")
     email_ok, email = _string_member(doc, "email")
-    valid = name_ok & email_ok
+    valid = name_ok & email_ok & F.coalesce(body.rlike(ENDS_AS_OBJECT), F.lit(False))
     return valid, F.when(valid, name), F.when(valid, email)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions import avro
+from eventlake.functions.requests import ENDS_AS_OBJECT
 from eventlake.schemas import JSON_EVENT
 from eventlake.sources.registry import AvroRecord, Registry
 
@@ -130,7 +131,8 @@ def decode_json_events(df: DataFrame, value: str = "value", keep: Iterable[str]
     its written text; a string never becomes an ``id``.
     """
     keep = _keep_columns(df, value, keep)
-    data = F.from_json(F.col(value).cast("string"), JSON_EVENT, {"mode": "PERMISSIVE"})
+    text = F.col(value).cast("string")
+    data = F.when(text.rlike(ENDS_AS_OBJECT), F.from_json(text, JSON_EVENT, {"mode": "PERMISSIVE"}))
     return df.select(data.alias("__data"), *keep).select("__data.*", *keep)
 
 

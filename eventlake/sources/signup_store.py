@@ -55,22 +55,23 @@ class SignupStore:
         rows = rows.withColumn("seq", F.lit(None).cast("long"))
         rows.write.mode("overwrite").parquet(self._path("users", INITIAL_BATCH))
         mark = rows.agg(F.max("id")).first()[0]
-        self._commit(INITIAL_BATCH, int(mark) if mark is not None else 0, 0, 0)
+        self._commit(INITIAL_BATCH, int(mark) if mark is not None else 0)
 
-    def _commit(self, batch: int, mark: int, accepted: int, rejected: int) -> None:
-        row = [(int(mark), int(accepted), int(rejected))]
-        self.spark.createDataFrame(row, "high_water_mark long, accepted long, rejected long").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(self._path("commits", batch))
+    def _commit(self, batch: int, mark: int) -> None:
+        row = [(int(mark),)]
+        self.spark.createDataFrame(row, "high_water_mark long").coalesce(1).write.mode("overwrite").parquet(
+            self._path("commits", batch)
+        )
 
     def _commits(self) -> DataFrame:
         return self.spark.read.parquet(self._path("commits"))
 
-    def committed_batches(self, before: int | None = None) -> list[int]:
+    def committed_batches(self, before: int | None = None) -> DataFrame:
+        """The ids of committed batches (one small row each), optionally only those before ``before``."""
         commits = self._commits()
         if before is not None:
             commits = commits.filter(F.col("batch") < before)
-        return sorted(r[0] for r in commits.select("batch").distinct().collect())
+        return commits.select("batch").distinct()
 
     def high_water_mark(self, before: int | None = None) -> int:
         commits = self._commits()
@@ -79,8 +80,8 @@ class SignupStore:
         mark = commits.agg(F.max("high_water_mark")).first()[0]
         return int(mark) if mark is not None else 0
 
-    def _users_rows(self, batches: list[int]) -> DataFrame:
-        return self.spark.read.parquet(self._path("users")).filter(F.col("batch").isin(batches))
+    def _users_rows(self, batches: DataFrame) -> DataFrame:
+        return self.spark.read.parquet(self._path("users")).join(batches, "batch", "left_semi")
 
     def users(self) -> DataFrame:
         """The users table: every committed batch's accepted rows."""
@@ -91,7 +92,7 @@ class SignupStore:
         path = self._path("rejects")
         if not storage.exists(self.spark, path):
             return self.spark.createDataFrame([], "seq long, reason string, body string, name string, email string, id long")
-        return self.spark.read.parquet(path).filter(F.col("batch").isin(batches)).drop("batch")
+        return self.spark.read.parquet(path).join(batches, "batch", "left_semi").drop("batch")
 
     def apply(self, requests: DataFrame, batch: int) -> bool:
         """Judge and store one batch of requests; False when it was already applied."""
@@ -110,8 +111,8 @@ class SignupStore:
             in_range = F.col("seq").between(bounds[0], bounds[1])
             seen = users.filter(in_range).select("seq")
             if storage.exists(self.spark, self._path("rejects")):
-                old = self.spark.read.parquet(self._path("rejects")).filter(F.col("batch").isin(earlier) & in_range)
-                seen = seen.unionByName(old.select("seq"))
+                old = self.spark.read.parquet(self._path("rejects")).filter(in_range)
+                seen = seen.unionByName(old.join(earlier, "batch", "left_semi").select("seq"))
             requests = requests.join(seen, "seq", "left_anti")
         outcome = judge_requests(requests, users.select("id", "name", "email"), after=mark)
         accepted = outcome.accepted.persist()
@@ -123,9 +124,7 @@ class SignupStore:
                 framed = encode_framed_events(events, self.event_record, self.event_schema_id, keep=["id", "created_at"])
                 framed = framed.withColumn("partition", topic_partition(F.col("key")))
                 publish_events(framed, self._path("events", batch), self.topic, mode="overwrite")
-            stored = self.spark.read.parquet(self._path("users", batch)).count()
-            refused = self.spark.read.parquet(self._path("rejects", batch)).count()
-            self._commit(batch, outcome.high_water_mark, stored, refused)
+            self._commit(batch, outcome.high_water_mark)
         finally:
             accepted.unpersist()
         return True

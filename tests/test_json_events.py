@@ -25,6 +25,8 @@ CASES = [
     ('{"id":13,"email":"h@x.io","created_at":"yesterday"}', (13, None, "h@x.io", "yesterday"), True),
     ('{"id":"15","email":"i@x.io"}', (None, None, "i@x.io", None), True),
     ('{\n  "email": "caf\\u00e9 \\t@x.io",\n  "id": 16\n}', (16, None, "café \t@x.io", None), True),
+    ('{"id":17,"email":"j@x.io"} trailing', (None, None, None, None), False),
+    ('{"id":18,"email":"k@x.io"}\r\n', (18, None, "k@x.io", None), True),
 ]
 
 

@@ -24,10 +24,11 @@ REQUESTS = [
     (12, "[]"),
     (13, '{"Email":"f@x.io","name":"F"}'),
     (14, '{"email":" pad@x.io\\t","name":"\\u00c9mile"}'),
+    (15, '{"name":"G","email":"g@x.io"} x'),
     (2, '{"name":"Bo","email":"bo@example.com"}'),
 ]
 OUTCOME = {1: 1, 2: 2, 3: "duplicate_email", 4: "invalid", 5: 4, 6: 5, 7: "invalid", 8: 6, 9: "invalid",
-           10: "invalid", 11: "invalid", 12: "invalid", 13: "invalid", 14: 7}
+           10: "invalid", 11: "invalid", 12: "invalid", 13: "invalid", 14: 7, 15: "invalid"}
 
 
 @pytest.fixture
