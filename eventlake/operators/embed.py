@@ -80,3 +80,13 @@ def embed_corpus(
     """``doc_id, <out>`` for each distinct document (repeated rows are copies)."""
     distinct = docs.select("doc_id", column).distinct()
     return distinct.select("doc_id", embedding_column(F.col(column), make_encoder, batch_size).alias(out))
+
+
+def embed_texts(spark, texts: list[str], make_encoder: Callable[[], Encoder], batch_size: int = 64) -> DataFrame:
+    """Embed a short list of texts given on the driver: ``position, embedding`` per text.
+
+    ``embed_texts(spark, [text], ...)`` is the one-text form; its result has
+    one row of ``DIMENSIONS`` values.
+    """
+    rows = spark.createDataFrame(list(enumerate(texts)), "position long, text string")
+    return rows.select("position", embedding_column(F.col("text"), make_encoder, batch_size).alias("embedding"))

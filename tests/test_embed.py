@@ -47,3 +47,17 @@ def test_normalized_text_embeds(spark):
     normalized = normalize_corpus(corpus, stop, lexicon)
     got = {r.doc_id: r.embedding for r in embed_corpus(normalized, hashing_encoder, column="normalized").collect()}
     assert got[2] is None and len(got[1]) == DIMENSIONS
+
+
+def test_one_text_gives_one_row(spark):
+    from eventlake.operators.embed import embed_texts
+
+    rows = embed_texts(spark, ["This is a single test sentence."], hashing_encoder).collect()
+    assert len(rows) == 1 and len(rows[0].embedding) == DIMENSIONS
+
+
+def test_embedding_jobs_name_the_missing_encoder(spark, small_dir):
+    from eventlake.plans import text
+
+    with pytest.raises(RuntimeError, match="encoder"):
+        text.embed_corpus(spark, small_dir)
