@@ -21,8 +21,14 @@ def utf8_text(binary: Column) -> Column:
 
 
 def lowercase(text: Column) -> Column:
-    """Unicode default lower-casing, independent of locale."""
-    return F.lower(text)
+    """Unicode default lower-casing, independent of locale.
+
+    Plain ``lower`` follows the JVM's default locale (under a Turkish locale
+    ``I`` becomes a dotless ``ı``); under the ``UNICODE`` collation it uses the
+    root locale's full case mapping. The result is returned in the default
+    collation so that splitting and joins work on it as on any string.
+    """
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
 def tokenize(lowered: Column) -> Column:
