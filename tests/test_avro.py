@@ -10,7 +10,7 @@ from tests import brute_force as bf
 V1 = '{"type":"record","name":"UserCreated","fields":[{"name":"id","type":"long"},{"name":"name","type":"string"},{"name":"email","type":"string"},{"name":"created_at","type":"string"}]}'
 V2 = '{"type":"record","name":"UserCreated","fields":[{"name":"id","type":"long"},{"name":"name","type":"string"},{"name":"email","type":"string"},{"name":"created_at","type":"string"},{"name":"source","type":"string","default":"unknown"}]}'
 
-# Bare schema-1 records and their fields.
+# Bare schema-1 records and their fields, made up for the test.
 RECORDS = [
     ("020a416c69636522616c696365406578616d706c652e636f6d32323032342d30312d30315430303a30303a30302b30303a3030",
      (1, "Alice", "alice@example.com", "2024-01-01T00:00:00+00:00")),

@@ -7,6 +7,7 @@ from eventlake.operators.quarantine import quarantine_rows
 from eventlake.sources.tables import read_table
 from eventlake.streaming.ingest import lake_rows, parsed_events
 
+# Payloads made up for the test: clean, partial, mistyped and broken JSON.
 CASES = [
     ('{"id":1,"name":"Alice","email":"alice@example.com","created_at":"2024-01-01T00:00:00+00:00"}',
      (1, "Alice", "alice@example.com", "2024-01-01T00:00:00+00:00"), True),

@@ -5,6 +5,7 @@ from eventlake.plans import text as plans
 from eventlake.sources.tables import read_table
 from tests import brute_force as bf
 
+# A made-up stop list, lexicon and documents for the test.
 STOP = ["a", "an", "the", "of", "and", "is", "than", "i", "do", "now"]
 LEXICON = [("running", "run"), ("runs", "run"), ("better", "well"), ("walked", "walk"), ("coding", "code"), ("done", "do")]
 DOCS = [
