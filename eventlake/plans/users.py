@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake import storage
 from eventlake.operators import users as ops
+from eventlake.sources.registry import read_registry
+from eventlake.sources.signup_store import SignupStore
 from eventlake.sources.tables import read_table, read_users
 
 USERS = "user_accounts"
@@ -50,6 +53,15 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users table after loading the whole request log in one batch."""
-    users, outcome = _judged(spark, data_dir)
-    return ops.users_after_load(users, outcome.accepted)
+    """Load the whole request log as one batch into a sign-up store and return its users table.
+
+    The store is created from the stored users (kept as they are), then the
+    batch appends accepted users, writes refused requests with their reason,
+    records the id high-water mark (ids used up by duplicates included) and
+    publishes one framed user-created event per accepted user to its outbox.
+    """
+    registry = read_registry(spark, data_dir)
+    store = SignupStore(spark, storage.run_folder(spark, "register_users"), event_record=registry.schemas[1])
+    store.create(read_users(spark, data_dir, USERS))
+    store.apply(read_table(spark, data_dir, REQUESTS), 0)
+    return store.users()
