@@ -104,7 +104,8 @@ class SignupStore:
         mark = self.high_water_mark(before=batch)
         users = self._users_rows(earlier)
         requests = requests.select("seq", "body")
-        bounds = requests.agg(F.min("seq"), F.max("seq")).first()
+        judged_before = earlier.filter(F.col("batch") > INITIAL_BATCH).limit(1).count() > 0
+        bounds = requests.agg(F.min("seq"), F.max("seq")).first() if judged_before else (None, None)
         if bounds[0] is not None:
             # Requests already judged by an earlier batch (the log is shipped at
             # least once) are left out; only the batch's seq range is read.
