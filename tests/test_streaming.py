@@ -82,3 +82,12 @@ def test_consumer_keeps_keys_as_text(spark, small_dir):
     assert got.count() == env.count()
     keys = {r.key for r in got.collect()}
     assert {None if e.key is None else e.key.decode("utf-8") for e in env.collect()} == keys
+
+
+def test_fail_fast_stops_the_lake_query_at_a_bad_frame(spark, small_dir):
+    registry = read_registry(spark, small_dir)
+    run = storage.run_folder(spark, "failfast")
+    src = stream_table(spark, f"{small_dir}/avro_envelopes.parquet", ENVELOPE)
+    query = ingest_events(spark, src, f"{run}/lake", f"{run}/cp", registry=registry, mode="FAILFAST", trigger=NOW)
+    with pytest.raises(Exception, match="undecodable"):
+        drain(query)
