@@ -16,7 +16,7 @@ shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +64,12 @@ class SignupOutcome:
     accepted: DataFrame  # seq, id, name, email
     rejected: DataFrame  # seq, reason, body, name, email, id
     high_water_mark: int  # largest id used, including ids of refused duplicates
+    cached: list[DataFrame] = field(default_factory=list)
+
+    def release(self) -> None:
+        """Drop the cached intermediate results once the outcome has been written."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def judge_requests(requests: DataFrame, users: DataFrame, after: int | None = None) -> SignupOutcome:
@@ -89,7 +95,7 @@ def judge_requests(requests: DataFrame, users: DataFrame, after: int | None = No
     )
     top = with_ids.agg(F.max("id")).first()[0]
     mark = max(after, int(top)) if top is not None else after
-    return SignupOutcome(accepted, invalid.unionByName(duplicates), mark)
+    return SignupOutcome(accepted, invalid.unionByName(duplicates), mark, [validated, with_ids])
 
 
 def users_after_load(users: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -128,4 +128,5 @@ class SignupStore:
             self._commit(batch, outcome.high_water_mark)
         finally:
             accepted.unpersist()
+            outcome.release()
         return True
