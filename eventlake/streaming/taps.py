@@ -31,27 +31,33 @@ def start_tap(
     return writer.start()
 
 
-def await_any(spark: SparkSession, queries: Sequence[StreamingQuery], drain: bool = False) -> None:
+def await_any(spark: SparkSession, queries: Sequence[StreamingQuery], drain: bool = False, poll_seconds: float = 1.0) -> None:
     """Block until a query stops, then stop the others.
 
     A failed query stops everything and its error is raised. With
     ``drain=True`` (queries started with ``availableNow``) a query that stops
     normally has just finished its input, so the wait goes on until every
-    query has finished.
+    query has finished. Only these queries are judged: a failure of an earlier,
+    unrelated query in the session does not end the wait.
     """
     pending = list(queries)
     try:
         while pending:
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
             stopped = [q for q in pending if not q.isActive]
             for q in stopped:
                 error = q.exception()
                 if error is not None:
                     raise RuntimeError(f"streaming query {q.name or q.id} failed: {error}")
             pending = [q for q in pending if q.isActive]
-            if stopped and not drain:
+            if (stopped and not drain) or not pending:
                 break
+            try:
+                spark.streams.awaitAnyTermination(poll_seconds)
+            except Exception:
+                # The manager reports any query's failure, including other
+                # jobs' queries; our own are checked one by one above.
+                pass
+            spark.streams.resetTerminated()
     finally:
         for q in queries:
             if q.isActive:

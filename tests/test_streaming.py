@@ -91,3 +91,14 @@ def test_fail_fast_stops_the_lake_query_at_a_bad_frame(spark, small_dir):
     query = ingest_events(spark, src, f"{run}/lake", f"{run}/cp", registry=registry, mode="FAILFAST", trigger=NOW)
     with pytest.raises(Exception, match="undecodable"):
         drain(query)
+
+
+def test_fan_out_ignores_an_earlier_failed_query(spark, small_dir):
+    registry = read_registry(spark, small_dir)
+    run = storage.run_folder(spark, "earlier-failure")
+    src = stream_table(spark, f"{small_dir}/avro_envelopes.parquet", ENVELOPE)
+    failing = ingest_events(spark, src, f"{run}/lake", f"{run}/cp", registry=registry, mode="FAILFAST", trigger=NOW)
+    with pytest.raises(Exception):
+        failing.awaitTermination()
+    lake = streams.stream_fan_out(spark, small_dir, tap_format="noop")
+    assert lake.count() == events.ingest_user_events(spark, small_dir).count()
