@@ -10,6 +10,7 @@ from eventlake.llm.language import fit_languages, identify_languages
 from eventlake.llm.packing import pack
 from eventlake.llm.personal_data import KINDS, personal_data
 from eventlake.llm.quality import judge
+from eventlake.llm.repeats import remove_repeats
 from eventlake.llm.simhash import near_duplicates
 from eventlake.llm.spans import count_kind, span_list
 from eventlake.llm.token_files import read_token_files, write_token_files
@@ -85,3 +86,9 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_languages(documents.filter(~held_out))
     predicted = identify_languages(documents.select("doc_id", "text", held_out.alias("held_out")), model)
     return predicted.select("doc_id", "held_out", F.col("prediction.lang").alias("lang_pred"), "prediction.score")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages of 200 bytes that occur elsewhere are gone."""
+    cleaned = remove_repeats(_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
