@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.credentials import BASE_RULES, find_secrets
+from eventlake.llm.decontamination import find_leaks
 from eventlake.llm.language import fit_languages, identify_languages
 from eventlake.llm.packing import pack
 from eventlake.llm.personal_data import KINDS, personal_data
@@ -92,3 +93,9 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages of 200 bytes that occur elsewhere are gone."""
     cleaned = remove_repeats(_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark text, and which."""
+    leaks = find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return leaks.drop("text_hash")
