@@ -74,7 +74,10 @@ def _smallest(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _file(text: np.ndarray, hasher: SubstringHash, gram: int, length: int) -> tuple[np.ndarray, ...]:
-    """File all strings of ``length`` bytes under a gram: its hash and place, first and last string of each run."""
+    """File all strings of ``length`` bytes under a gram: its hash, and the first and last string of each run.
+
+    Also returns the hashes of all grams.
+    """
     hasher.read(text)
     at = np.arange(len(text) - gram + 1)
     hashes = hasher.of(at, at + gram)
@@ -83,12 +86,7 @@ def _file(text: np.ndarray, hasher: SubstringHash, gram: int, length: int) -> tu
     moved = (smallest[1:] != smallest[:-1]) | (hashes[: len(smallest) - 1] == smallest[:-1])
     first = np.concatenate([[0], np.flatnonzero(moved) + 1])
     last = np.append(first[1:], len(smallest)) - 1
-    # All strings of a run hold its gram, so it is the first such gram in the last one.
-    same = np.flatnonzero(np.isin(hashes, smallest[first]))
-    place = same[np.searchsorted(same, last)]
-    while (wrong := hashes[place] != smallest[first]).any():
-        place[wrong] = same[np.searchsorted(same, place[wrong] + 1)]
-    return smallest[first], place, first, last
+    return smallest[first], first, last, hashes
 
 
 def _stretches(text: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -114,7 +112,7 @@ def _coarse_rows(texts: DataFrame, length: int) -> DataFrame:
             out = []
             for key, text in zip(batch["text_key"], batch["text"]):
                 for at, part in _stretches(np.frombuffer(text.encode(), dtype=np.uint8), length):
-                    gram, _, first, last = _file(part, grams, COARSE, length)
+                    gram, first, last, _ = _file(part, grams, COARSE, length)
                     spans.read(part)
                     span = spans.of(first, last + length)
                     head, times = _merged(gram, span)
@@ -148,9 +146,11 @@ def _fine_rows(packed: DataFrame, open_: DataFrame, length: int) -> DataFrame:
                     edges[r["last"] + 1] -= 1
                 wanted = np.concatenate([[0], np.cumsum(np.cumsum(edges) > 0)])
                 for at, part in _stretches(np.frombuffer(text, dtype=np.uint8), length):
-                    gram, place, first, last = _file(part, grams, FINE, length)
+                    gram, first, last, hashes = _file(part, grams, FINE, length)
                     for k in np.flatnonzero(wanted[at + last + 1] > wanted[at + first]).tolist():
-                        a, p, b = at + int(first[k]), at + int(place[k]), at + int(last[k])
+                        # All strings of a run hold its gram, so it is the first such gram in the last one.
+                        place = last[k] + np.argmax(hashes[last[k] : last[k] + length - FINE + 1] == gram[k])
+                        a, p, b = at + int(first[k]), at + int(place), at + int(last[k])
                         row = (int(gram[k].view(np.int64)), text[a:p], text[p + FINE : b + length])
                         if out and out[-1][0] == key and out[-1][1:4] == row:
                             out[-1] = (*out[-1][:5], b, out[-1][6] + 1)
