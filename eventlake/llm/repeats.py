@@ -182,9 +182,9 @@ def _repeated_starts(sides: list[tuple[bytes, bytes]], length: int) -> list[list
 def _compare(rows: DataFrame, length: int) -> DataFrame:
     """The repeated strings among those that share a gram: ``text_key``, ``first`` and ``last`` start."""
 
-    def compare(group: pd.DataFrame) -> Iterator[tuple[int, int, int]]:
+    def compare(group: Iterator[tuple]) -> Iterator[tuple[int, int, int]]:
         by_sides: dict = {}
-        for key, left, right, first, last, times in group.itertuples(index=False, name=None):
+        for _, key, left, right, first, last, times in group:
             by_sides.setdefault((left, right), []).append((key, first, last, times))
         starts = _repeated_starts(list(by_sides), length) if len(by_sides) > 1 else [[]]
         for members, repeated in zip(by_sides.values(), starts):
@@ -208,7 +208,8 @@ def _compare(rows: DataFrame, length: int) -> DataFrame:
 
     def results(rows: pd.DataFrame) -> pd.DataFrame:
         again = rows["gram"].duplicated(keep=False) | (rows["times"] > 1)
-        found = [x for _, group in rows[again].groupby("gram") for x in compare(group.drop(columns="gram"))]
+        plain = zip(*(rows.loc[again, c].tolist() for c in columns))
+        found = [x for _, group in groupby(plain, lambda row: row[0]) for x in compare(group)]
         return pd.DataFrame(found, columns=["text_key", "first", "last"])
 
     columns = ["gram", "text_key", "left", "right", "first", "last", "times"]
