@@ -233,7 +233,7 @@ def _compare_hashes(rows: DataFrame, length: int) -> DataFrame:
 
 def find_repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Starts of strings of ``length`` bytes that occur again: ranges ``first`` to ``last`` for each ``text_key``."""
-    runs = _coarse_rows(texts, length)
+    runs = stage(_coarse_rows(texts, length), "repeats-runs")
     grams = runs.groupBy("gram").agg(F.sum("times").alias("n"), F.min("span").alias("low"), F.max("span").alias("high"))
     again = grams.filter("n > 1").select("gram", (F.col("low") != F.col("high")).alias("mixed"))
     shared = stage(runs.join(again, "gram"), "repeats-coarse")
