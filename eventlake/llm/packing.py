@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.staging import stage
-from eventlake.llm.tokens import TextEncoder
+from eventlake.llm.tokens import ByteEncoder
 
 BYTE_BPE = "$TOKENIZER_DIR/byte_bpe_50k.json"
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -53,22 +53,31 @@ class RoundRobin:
             total += self.sent(other, rounds + (other < queue))
         return total
 
-    def pieces(self, queue: int, start: int, n: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How tokens ``start`` to ``start + n`` of a queue are cut: first token, length, and place in the stream."""
-        first, last = self.round_of(queue, np.array([start, start + n - 1]))
-        rounds = np.arange(first, last + 1)
+    def pieces(self, queue: int, start: np.ndarray, n: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+        """How documents of ``n`` tokens, from token ``start`` of a queue on, are cut.
+
+        Returns each piece's document, first token there, length, and place in the stream.
+        """
+        first, last = self.round_of(queue, start), self.round_of(queue, start + n - 1)
+        doc, nth = _each(last - first + 1)
+        rounds = first[doc] + nth
         sent = self.sent(queue, rounds)
-        begin = np.maximum(sent, start)
+        begin = np.maximum(sent, start[doc])
+        length = np.minimum(self.sent(queue, rounds + 1), (start + n)[doc]) - begin
         place = self.sent_before(queue, rounds) + begin - sent
-        length = np.diff(np.append(begin, start + n))
-        begin, place, length = (x[length > 0] for x in (begin, place, length))
+        doc, begin, place, length = (x[length > 0] for x in (doc, begin, place, length))
         # A turn may run over the end of a sequence, several times if its quantum is large.
-        cuts = (place + length - 1) // size - place // size + 1
-        turn = np.repeat(np.arange(len(cuts)), cuts)
-        nth = np.arange(len(turn)) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+        turn, nth = _each((place + length - 1) // size - place // size + 1)
         at = np.where(nth == 0, place[turn], (place[turn] // size + nth) * size)
         end = np.minimum((at // size + 1) * size, (place + length)[turn])
-        return begin[turn] + at - place[turn] - start, end - at, at
+        doc = doc[turn]
+        return doc, begin[turn] + at - place[turn] - start[doc], end - at, at
+
+
+def _each(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For items with so many parts each: the item of every part, and the part's number within it."""
+    item = np.repeat(np.arange(len(counts)), counts)
+    return item, np.arange(len(item)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
 def pack(
@@ -124,12 +133,19 @@ def pack(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, n, ids, q, start in batch.itertuples(index=False, name=None):
-                for first, length, at in zip(*(x.tolist() for x in robin.pieces(q, start, n, size))):
-                    rows.append((doc_id, first, length, ids[4 * first : 4 * (first + length)], n, at // size, at % size))
-            out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
-            yield out.astype({"doc_id": "Int64"})
+            for queue, docs in batch.groupby("queue"):
+                n = docs["n_tokens"].to_numpy()
+                doc, first, length, at = robin.pieces(queue, docs["start"].to_numpy(), n, size)
+                ids = docs["ids"].tolist()
+                yield pd.DataFrame({
+                    "doc_id": docs["doc_id"].astype("Int64").array[doc],
+                    "start": first,
+                    "length": length,
+                    "ids": [ids[d][a:b] for d, a, b in zip(doc.tolist(), (4 * first).tolist(), (4 * (first + length)).tolist())],
+                    "doc_tokens": n[doc],
+                    "sequence_id": at // size,
+                    "offset": at % size,
+                })
 
     return placed.mapInPandas(cut, PIECES)
 
@@ -145,10 +161,10 @@ def _encode(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Each document's ids, and how many ids of its source come before it in the same task."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = TextEncoder(tokenizer), TaskContext.get().partitionId()
-        sent: dict = {}
+        encoder, part = ByteEncoder(tokenizer), TaskContext.get().partitionId()
+        end, sent = np.array([end_id], dtype="<u4").tobytes(), {}
         for batch in batches:
-            batch["ids"] = encoder.encode_all(batch.pop("text"), end_id)
+            batch["ids"] = [ids + end for ids in encoder.encode_all(batch.pop("text"))]
             batch["n_tokens"] = batch["ids"].map(len) // 4
             starts = []
             for source, n in zip(batch["source"], batch["n_tokens"]):

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm import simple8b
-from eventlake.llm.tokens import TextEncoder
+from eventlake.llm.tokens import WordEncoder
 
 WORD_BPE = "$TOKENIZER_DIR/word_bpe_49k.json"
 MAGIC = 0x4B4F5438534E4B54
@@ -49,15 +49,16 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str = WORD_BPE
     )
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = TextEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        end = np.array([end_id], dtype="<u4").tobytes()
         done = waiting = 0
         doc_ids: list = []
         texts: list[bytes] = []
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].astype("Int64"), encoder.encode_all(batch["text"], end_id)):
+            for doc_id, ids in zip(batch["doc_id"].astype("Int64"), encoder.encode_all(batch["text"])):
                 doc_ids.append(doc_id)
-                texts.append(ids)
-                waiting += len(ids) // 4
+                texts.append(ids + end)
+                waiting += len(texts[-1]) // 4
                 if waiting >= CHUNK_IDS:
                     yield pd.DataFrame({"chunk": [_chunk(part, done, doc_ids, texts)]})
                     done, waiting, doc_ids, texts = done + waiting, 0, [], []

@@ -1,10 +1,16 @@
-"""Token ids of whole texts with a public tokenizer file."""
+"""Token ids of whole texts with a public tokenizer file.
+
+Encoders return a text's ids as little-endian unsigned 32-bit integers. Paths
+may hold environment variables, which are resolved where the encoder is made.
+Strings of special tokens within a text are ordinary text; null is an empty text.
+"""
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -13,41 +19,57 @@ import numpy as np
 # U+001C to U+001F are white space to Python, but not to the tokenizers.
 PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
+# How byte-level tokenizers split text before they merge bytes.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
-class TextEncoder:
+class WordEncoder:
     """Encodes texts with the ``tokenizers`` library, each distinct word once.
 
     Natural text repeats its words, and a lookup is far cheaper than running
     the merges again. Works for tokenizers that never merge across the start of
-    white space (byte-level and word-end BPE). ``path`` may hold environment
-    variables; they are resolved where the encoder is made. The cache is
-    emptied when it holds ``cache_size`` pieces. Strings of special tokens
-    within a text are ordinary text.
+    white space (byte-level and word-end BPE). Words are forgotten once
+    ``cache_size`` are known.
     """
 
-    def __init__(self, path: str, cache_size: int = 400_000):
+    def __init__(self, path: str, cache_size: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(os.path.expandvars(path))
         self._tokenizer.encode_special_tokens = True
-        self._cache: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}
         self._cache_size = cache_size
 
-    def encode(self, text: str | None) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers; null is an empty text."""
-        pieces = PIECE.findall(text or "")
-        cache = self._cache
-        missing = [p for p in set(pieces) if p not in cache]
-        if missing:
-            if len(cache) >= self._cache_size:
-                cache.clear()
-                missing = list(set(pieces))
-            encoded = self._tokenizer.encode_batch(missing, add_special_tokens=False)
-            cache.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(missing, encoded))
-        return b"".join(map(cache.__getitem__, pieces))
-
-    def encode_all(self, texts: Iterable[str | None], end_id: int) -> list[bytes]:
-        """The ids of each text followed by ``end_id``."""
-        end = np.array([end_id], dtype="<u4").tobytes()
-        return [self.encode(text) + end for text in texts]
+    def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
+        split = [PIECE.findall(text or "") for text in texts]
+        if len(self._known) > self._cache_size:
+            self._known.clear()
+        missing = list(set().union(*split).difference(self._known))
+        encoded = self._tokenizer.encode_batch_fast(missing, add_special_tokens=False)
+        self._known.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(missing, encoded))
+        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
+
+
+class ByteEncoder:
+    """Encodes texts with ``tiktoken``, several times faster, by the vocabulary of a ``tokenizers`` file.
+
+    For byte-level BPE whose ids follow the order of its merges.
+    """
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(os.path.expandvars(path), encoding="utf-8") as file:
+            saved = json.load(file)
+        special = {t["content"] for t in saved["added_tokens"]}
+        # Files write printable bytes as themselves, and the others as the characters from U+0100 on.
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = [b for b in range(256) if b not in set(printable)]
+        byte = {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in saved["model"]["vocab"].items() if t not in special}
+        self._encoding = tiktoken.Encoding("file", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
+        encode = self._encoding.encode_to_numpy
+        return [encode(text or "", disallowed_special=()).astype("<u4").tobytes() for text in texts]
