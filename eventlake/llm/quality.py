@@ -32,7 +32,7 @@ COMMON_WORDS = {
 }
 VOCABULARY = sorted({w for words in COMMON_WORDS.values() for w in words})
 # Regular-expression classes that split all characters but white space.
-CHARACTER_CLASSES = ("aeiou", "b-df-hj-np-tv-z", r"\p{L}&&[^A-Za-z]", "A-Z", "0-9", r"\p{P}\p{S}")
+CHARACTER_CLASSES = ("a-z", r"\p{L}&&[^A-Za-z]", "A-Z", "0-9", r"\p{P}\p{S}")
 
 _GAP = "[ \t-\r]+"
 
@@ -79,8 +79,7 @@ def _repeated_words(words: Column) -> Column:
 
 def _common_word_counts(text: Column) -> Column:
     """How often the text holds each word of the vocabulary."""
-    pattern = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(VOCABULARY)})(?![\p{{L}}\p{{N}}])"
-    found = F.regexp_extract_all(F.lower(text), F.lit(pattern), F.lit(0))
+    found = F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda word: word.isin(VOCABULARY))
     return _let(found, lambda all_: F.array(*(F.size(all_) - F.size(F.array_remove(all_, w)) for w in VOCABULARY)))
 
 
