@@ -41,9 +41,11 @@ def _words(text: Column) -> Column:
 
 def _template(words: Column) -> Column:
     """The words with a typed placeholder for each name, number and unit."""
-    template = F.regexp_replace(words, r"(?<!\S)_\S+", "<name>")
-    template = F.regexp_replace(template, r"(?<!\S)\d[\d.]*(?!\S)", "<number>")
-    return F.regexp_replace(template, rf"(?<= )(?:{'|'.join(UNITS)})(?!\S)", "<unit>")
+    # Most texts need no look at every word.
+    named = F.when(F.contains(words, F.lit("_")), F.regexp_replace(words, r"(?<!\S)_\S+", "<name>")).otherwise(words)
+    counted = F.regexp_replace(named, r"(?<!\S)\d[\d.]*(?!\S)", "<number>")
+    counted = F.when(named.rlike(r"\d"), counted).otherwise(named)
+    return F.regexp_replace(counted, rf" (?:{'|'.join(UNITS)})(?!\S)", " <unit>")
 
 
 def template_windows(texts: DataFrame, *keys: str) -> DataFrame:
