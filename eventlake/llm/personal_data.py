@@ -136,13 +136,13 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int, bool]]:
     """Spans of ``text`` as (kind, start, end, disguised), ordered by kind, then start; null has none.
 
     Spans found in the text as it stands are all kept; a disguised one is added
-    unless it overlaps a span before it.
+    where it is apart from the others or takes in more than they do.
     """
     if not text:
         return []
     spans = [(kind, a, b, False) for kind, find in _FINDERS.items() for a, b in find(text)]
     for kind, a, b in _disguised(text):
-        if all(b <= s[1] or s[2] <= a for s in spans):
+        if all(b <= s[1] or s[2] <= a or (a <= s[1] and s[2] <= b and s[1:3] != (a, b)) for s in spans):
             spans.append((kind, a, b, True))
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
