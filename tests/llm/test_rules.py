@@ -54,7 +54,7 @@ def test_disguised_personal_data():
         "write to jo dot doe at example dot com now": [("email", "jo dot doe at example dot com")],
         "write to jo [at] example (dot) com": [("email", "jo [at] example (dot) com")],
         "jоe@example.com": [("email", "jоe@example.com")],  # with a Cyrillic o
-        "call +one five five five zero one zero nine nine": [],
+        "call +one five five five zero one zero nine nine": [("phone", "+one five five five zero one zero nine nine")],
         "call +1 five five five zero one zero nine nine": [("phone", "+1 five five five zero one zero nine nine")],
         "look at example.com, it is at the dot": [],
         "one two three": [],
