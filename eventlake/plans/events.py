@@ -74,8 +74,10 @@ def tap_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """JSON topic records the lake leaves out, with the reason."""
-    return quarantine_rows(read_table(spark, data_dir, JSON_TOPIC))
+    """Write the JSON topic records that the lake leaves out, with the reason, to a folder of their own."""
+    path = f"{storage.run_folder(spark, 'quarantine_json_events')}/quarantine"
+    quarantine_rows(read_table(spark, data_dir, JSON_TOPIC)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def frame_error_report(spark: SparkSession, data_dir: str) -> DataFrame:

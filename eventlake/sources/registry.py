@@ -3,7 +3,8 @@
 The registry is metadata - a few schema versions - so it is read on the driver
 once when a job starts, the way a registry client fetches the latest version.
 Only flat records of ``null``, ``boolean``, ``int``, ``long``, ``string`` and
-``bytes`` fields are supported; other schemas are rejected up front.
+``bytes`` fields can be read; schemas of other shapes may stand beside them, and
+only the records written with them are unreadable.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from eventlake.schemas import REGISTRY
 from eventlake.sources.tables import read_table
 
 SUPPORTED_TYPES = ("null", "boolean", "int", "long", "string", "bytes")
-# The registry is read on the driver; refuse anything that is not plainly metadata.
-MAX_REGISTRY_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -63,9 +62,9 @@ def parse_record_schema(schema_json: str) -> AvroRecord:
 
 @dataclass
 class Registry:
-    """Writer schemas by id, and the versions of each subject."""
+    """Writer schemas by id (None for a shape that can't be read), and the versions of each subject."""
 
-    schemas: dict[int, AvroRecord]
+    schemas: dict[int, AvroRecord | None]
     versions: dict[str, list[tuple[int, int]]] = field(default_factory=dict)
 
     def latest_id(self, subject: str) -> int:
@@ -74,15 +73,21 @@ class Registry:
         return max(self.versions[subject])[1]
 
     def latest(self, subject: str) -> AvroRecord:
-        return self.schemas[self.latest_id(subject)]
+        record = self.schemas[self.latest_id(subject)]
+        if record is None:
+            raise ValueError(f"the latest schema of subject {subject!r} can't be read")
+        return record
 
     @classmethod
     def from_rows(cls, rows) -> "Registry":
-        schemas: dict[int, AvroRecord] = {}
+        schemas: dict[int, AvroRecord | None] = {}
         versions: dict[str, list[tuple[int, int]]] = {}
         for r in rows:
             sid = int(r["schema_id"])
-            schemas[sid] = parse_record_schema(r["schema_json"])
+            try:
+                schemas[sid] = parse_record_schema(r["schema_json"])
+            except (ValueError, KeyError, TypeError, AttributeError):
+                schemas[sid] = None
             versions.setdefault(r["subject"], []).append((int(r["version"]), sid))
         return cls(schemas, versions)
 
@@ -90,7 +95,4 @@ class Registry:
 def read_registry(spark: SparkSession, source: str | DataFrame) -> Registry:
     """Load the registry from a data folder (table ``event_schemas``) or a DataFrame."""
     df = source if isinstance(source, DataFrame) else read_table(spark, source, "event_schemas", REGISTRY)
-    rows = df.select("schema_id", "subject", "version", "schema_json").limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError("the schema registry holds more rows than a registry should; refusing to load it")
-    return Registry.from_rows(rows)
+    return Registry.from_rows(df.select("schema_id", "subject", "version", "schema_json").collect())

@@ -31,12 +31,16 @@ INITIAL_BATCH = -1
 
 class SignupStore:
     def __init__(self, spark: SparkSession, root: str, event_record: AvroRecord | None = None,
-                 event_schema_id: int = 1, topic: str = "user-events"):
+                 event_schema_id: int = 1, topic: str = "user-events",
+                 event_format: str = "parquet", event_options: dict | None = None):
+        """Events go to the store's own folder, or to the topic with ``event_format="kafka"`` and its options."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.event_record = event_record
         self.event_schema_id = event_schema_id
         self.topic = topic
+        self.event_format = event_format
+        self.event_options = event_options
 
     def _path(self, part: str, batch: int | None = None) -> str:
         base = f"{self.root}/{part}"
@@ -124,7 +128,8 @@ class SignupStore:
                 events = build_user_created(accepted)
                 framed = encode_framed_events(events, self.event_record, self.event_schema_id, keep=["id", "created_at"])
                 framed = framed.withColumn("partition", topic_partition(F.col("key")))
-                publish_events(framed, self._path("events", batch), self.topic, mode="overwrite")
+                publish_events(framed, self._path("events", batch), self.topic, self.event_format,
+                               self.event_options, mode="overwrite")
             self._commit(batch, outcome.high_water_mark)
         finally:
             accepted.unpersist()

@@ -3,36 +3,23 @@
 Jobs that persist state (stream checkpoints, lake folders, sign-up outcomes)
 put it under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``.
 That folder must be visible to every executor (HDFS, S3, a shared mount).
-When it is unset - a local session, as in tests - a private temporary folder
-is created and registered as the checkpoint folder for the session.
+When it is unset, a folder in the warehouse, which executors share too, is used.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, creating one if unset."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; a cluster job needs a shared folder for its state"
-            )
-        root = tempfile.mkdtemp(prefix="eventlake-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    """The session's shared checkpoint folder."""
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    return root or f"{spark.conf.get(WAREHOUSE_CONF).rstrip('/')}/_checkpoints"
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -41,19 +28,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_part(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop file system."""
-    if is_local_path(path):
-        return os.path.exists(local_part(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether a file or folder exists, on the file system where Spark would write it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
