@@ -29,6 +29,7 @@ NULL_VALUE = "null_value"
 TOO_SHORT = "too_short"
 BAD_MAGIC = "bad_magic"
 UNKNOWN_SCHEMA = "unknown_schema"
+UNREADABLE_SCHEMA = "unreadable_schema"
 BAD_RECORD = "bad_record"
 
 # Spark type of each supported Avro type.
@@ -171,9 +172,17 @@ def _convert(v, target: str):
     return v
 
 
-def record_reader(reader: AvroRecord, writers: dict[int, AvroRecord], framed: bool):
+def _layout(reader: AvroRecord, writer: AvroRecord | None):
+    """How to read a writer's records as the reader's; None if they can't be."""
+    try:
+        return writer and (tuple(f.type for f in writer.fields), _resolution(reader, writer))
+    except ValueError:
+        return None
+
+
+def record_reader(reader: AvroRecord, writers: dict[int, AvroRecord | None], framed: bool):
     """A vectorized UDF reading payloads into the reader's fields plus schema_id and error."""
-    layouts = {wid: (tuple(f.type for f in w.fields), _resolution(reader, w)) for wid, w in writers.items()}
+    layouts = {wid: _layout(reader, w) for wid, w in writers.items()}
     targets = [f.type for f in reader.fields]
     names = [f.name for f in reader.fields]
     ddl = ", ".join(f"`{f.name}` {SPARK_TYPES[f.type]}" for f in reader.fields)
@@ -196,7 +205,7 @@ def record_reader(reader: AvroRecord, writers: dict[int, AvroRecord], framed: bo
                     sid = int.from_bytes(b[1:5], "big", signed=True)
                     layout = layouts.get(sid)
                     if layout is None:
-                        err = UNKNOWN_SCHEMA
+                        err = UNREADABLE_SCHEMA if sid in layouts else UNKNOWN_SCHEMA
             if err is None:
                 rec = read_record(b, 5 if framed else 0, layout[0])
                 if rec is None:

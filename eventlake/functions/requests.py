@@ -5,16 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _string_member(doc: Column, key: str) -> tuple[Column, Column]:
-    member = F.try_variant_get(doc, f"$.{key}", "variant")
-    is_string = F.coalesce(F.schema_of_variant(member) == F.lit("STRING"), F.lit(False))
-    return is_string, F.when(is_string, F.variant_get(doc, f"$.{key}", "string"))
+from eventlake.functions.json import json_object
 
 
-# Spark's JSON readers stop after the first value and ignore what follows, so
-# a document must also end with its closing brace (JSON white space allowed).
-ENDS_AS_OBJECT = r"\}[ \t\n\r]*\z"
+def _string(member: Column) -> tuple[Column, Column]:
+    is_string = F.coalesce(F.schema_of_variant(member) == F.lit("STRING"), F.lit(False))
+    return is_string, F.when(is_string, F.variant_get(member, "$", "string"))
 
 
 def request_fields(body: Column) -> tuple[Column, Column, Column]:
@@ -25,8 +21,8 @@ def request_fields(body: Column) -> tuple[Column, Column, Column]:
     decoded, without trimming or case changes; ``""`` is valid. name and email
     are null for an invalid body.
     """
-    doc = F.try_parse_json(body)
-    name_ok, name = _string_member(doc, "name")
-    email_ok, email = _string_member(doc, "email")
-    valid = name_ok & email_ok & F.coalesce(body.rlike(ENDS_AS_OBJECT), F.lit(False))
+    doc = json_object(body, "name variant, email variant")
+    name_ok, name = _string(doc["name"])
+    email_ok, email = _string(doc["email"])
+    valid = name_ok & email_ok
     return valid, F.when(valid, name), F.when(valid, email)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 TOKEN_SPLIT = r"""\s+|--|\.{2,}|[;@#$%&?!*()\[\]{}<>"`]|[,:]|\.["')\]]*(?:\s|$)|(?:n't|'(?:s|m|d|ll|re|ve))\b"""
 
 # A kept token is made wholly of ASCII letters.
-LETTERS_ONLY = r"^[a-z]+$"
+LETTERS_ONLY = r"\A[a-z]+\z"
 
 
 def utf8_text(binary: Column) -> Column:

@@ -12,6 +12,10 @@ def iso_utc(ts: Column) -> Column:
     The fraction is left out when it is zero, as Python's ``isoformat`` does.
     The result does not depend on the session time zone.
     """
-    wall = F.to_utc_timestamp(ts, F.current_timezone())
-    text = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return F.concat(F.regexp_replace(text, r"\.000000$", ""), F.lit("+00:00"))
+    micros = F.unix_micros(ts)
+    # A timestamp without a zone knows no clock changes.
+    seconds = F.floor(micros / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    wall = (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)).cast("string")
+    fraction = F.pmod(micros, F.lit(1_000_000).cast("long"))
+    written = F.when(fraction > 0, F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))).otherwise("")
+    return F.concat(F.replace(wall, F.lit(" "), F.lit("T")), written, F.lit("+00:00"))

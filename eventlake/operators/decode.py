@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions import avro
-from eventlake.functions.requests import ENDS_AS_OBJECT
+from eventlake.functions.json import json_object, written_numbers
 from eventlake.schemas import JSON_EVENT
 from eventlake.sources.registry import AvroRecord, Registry
 
@@ -68,7 +68,8 @@ def decode_framed_events(
     dropped. Output columns: the reader's fields, ``schema_id`` (the framed id,
     or null when the value has no valid header), ``error`` (null on success,
     else the first failing check: null_value, too_short, bad_magic,
-    unknown_schema, bad_record; the record fields are then null), and the
+    unknown_schema, unreadable_schema (registered, but not convertible to the
+    reader's), bad_record; the record fields are then null), and the
     ``keep`` columns (envelope metadata by default).
 
     In ``FAILFAST`` mode the first undecodable payload stops the job.
@@ -132,8 +133,13 @@ def decode_json_events(df: DataFrame, value: str = "value", keep: Iterable[str]
     """
     keep = _keep_columns(df, value, keep)
     text = F.col(value).cast("string")
-    data = F.when(text.rlike(ENDS_AS_OBJECT), F.from_json(text, JSON_EVENT, {"mode": "PERMISSIVE"}))
-    return df.select(data.alias("__data"), *keep).select("__data.*", *keep)
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in JSON_EVENT)
+    texts = [f.name for f in JSON_EVENT if f.dataType.simpleString() == "string"]
+    read = df.select(json_object(text, fields).alias("__data"), written_numbers(text, texts).alias("__written"), *keep)
+    data = F.col("__data")
+    # Spark reads 1.50 into a text field as 1.5.
+    exact = (F.when(data.isNotNull(), F.coalesce(F.col("__written")[n], data[n])) if n in texts else data[n] for n in JSON_EVENT.names)
+    return read.select(*(c.alias(n) for c, n in zip(exact, JSON_EVENT.names)), *keep)
 
 
 DECODERS = ("json", "avro", "avro-bare")

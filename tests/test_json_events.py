@@ -28,6 +28,12 @@ CASES = [
     ('{\n  "email": "caf\\u00e9 \\t@x.io",\n  "id": 16\n}', (16, None, "café \t@x.io", None), True),
     ('{"id":17,"email":"j@x.io"} trailing', (None, None, None, None), False),
     ('{"id":18,"email":"k@x.io"}\r\n', (18, None, "k@x.io", None), True),
+    ('{"id":19,"email":"l@x.io"}{"id":20}', (None, None, None, None), False),
+    ('{"id":20,"email":"m@x.io"}}', (None, None, None, None), False),
+    ('{"id":21,"email":"n@x.io"},{"id":22}', (None, None, None, None), False),
+    ("{'id':22,'email':'o@x.io'}", (None, None, None, None), False),
+    ('{"id":23,"email":1.50,"name":1e5}', (23, "1e5", "1.50", None), True),
+    ('{"id":24,"email":"1.50","name":"x: 1.5"}', (24, "x: 1.5", "1.50", None), True),
 ]
 
 
@@ -58,14 +64,14 @@ def test_lake_keeps_rows_with_an_email_and_quarantine_takes_the_rest(spark):
 def _expected_json(value):
     """The decoding rule, stated with Python's JSON parser."""
     try:
-        doc = json.loads(value.decode("utf-8")) if value is not None else None
+        doc = json.loads(value.decode("utf-8"), parse_float=str) if value is not None else None
     except (ValueError, UnicodeDecodeError):
         doc = None
     if not isinstance(doc, dict):
         return (None, None, None, None)
 
     def text(v):
-        if v is None or isinstance(v, (dict, list, bool, float)):
+        if v is None or isinstance(v, (dict, list, bool)):
             return None if v is None else "?"
         return v if isinstance(v, str) else json.dumps(v)
 

@@ -13,16 +13,19 @@ from eventlake.sources.tables import read_table, read_users
 ISO = re.compile(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{6})?\+00:00$")
 
 
-def test_iso_text_drops_a_zero_fraction(spark):
-    rows = [(dt.datetime(2026, 3, 5, 10, 0, 0, 123456),), (dt.datetime(2026, 3, 5, 10, 0, 0),)]
-    df = spark.createDataFrame(rows, "ts timestamp")
+def test_iso_text_is_utc_in_any_session(spark):
+    # Around both clock changes of New York in 2026, and before 1970.
+    utc = dt.timezone.utc
+    times = [dt.datetime(2026, m, d, h, 30, s, us, tzinfo=utc) for m, d in ((3, 8), (11, 1)) for h in range(1, 9)
+             for s, us in ((0, 0), (5, 120))] + [dt.datetime(1969, 12, 31, 23, 59, 59, 999_999, tzinfo=utc)]
+    micros = [((t - dt.datetime(1970, 1, 1, tzinfo=utc)) // dt.timedelta(microseconds=1),) for t in times]
+    df = spark.createDataFrame(micros, "m long").select("m", iso_utc(F.timestamp_micros("m")).alias("t"))
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        got = [r.t for r in df.select(iso_utc(F.col("ts")).alias("t")).collect()]
+        got = {r.m: r.t for r in df.collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert got == [x.replace(tzinfo=dt.timezone.utc).isoformat() for x, in rows] or all(ISO.match(g) for g in got)
-    assert got[1].endswith(":00+00:00") and "." not in got[1]
+    assert [got[m] for m, in micros] == [t.isoformat() for t in times]
 
 
 def test_partition_follows_the_producer_rule(spark, data_dir):
