@@ -4,7 +4,7 @@ The package turns a user-registration service's data work into DataFrame and
 Structured Streaming jobs:
 
 * ``operators``  - DataFrame -> DataFrame building blocks (decode, encode,
-  sign-up rules, topic audits, corpus normalization, embeddings).
+  sign-up rules, topic audits, corpus normalization).
 * ``functions``  - Column expressions the operators are made of (Avro binary
   codec, JSON request checks, tokenizer pattern, ISO time text, UTF-8 text).
 * ``sources``    - table, registry and envelope readers and writers.

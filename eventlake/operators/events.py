@@ -42,7 +42,9 @@ def avro_payload(record: AvroRecord, schema_id: int | None = None) -> Column:
     """The Avro binary encoding of the columns named after ``record``'s fields,
     framed (zero byte and 4-byte schema id) when ``schema_id`` is given."""
     writer = avro.record_writer(tuple(f.type for f in record.fields), schema_id)
-    return writer(F.struct(*(F.col(f.name) for f in record.fields)))
+    # Integers go as text: pandas would round them where the batch also has a null.
+    fields = (F.col(f.name).cast("string").alias(f.name) if f.type in ("int", "long") else F.col(f.name) for f in record.fields)
+    return writer(F.struct(*fields))
 
 
 def encode_framed_events(events: DataFrame, record: AvroRecord, schema_id: int, keep: list[str] | None = None) -> DataFrame:

@@ -7,11 +7,10 @@ are kept, and every document gives exactly one row: null text stays null, and
 a document with no surviving token gives ``""``.
 
 Plan: documents are hash-partitioned by ``doc_id`` once, which also removes
-repeated rows. Tokens are then exploded with their positions, flagged with one
-join against a small vocabulary (stop words and lexicon forms), and regrouped
-per document. The exploded rows never leave their partition, so the regroup
-needs no second shuffle, and the vocabulary is broadcast only when its size
-is checked to be small.
+repeated rows. Letter tokens are then exploded with their positions, joined to
+the stop words and the lexicon, and regrouped per document. Where Spark finds
+these two small enough to broadcast, the exploded rows never leave their
+partition, and the regroup needs no second shuffle.
 """
 
 from __future__ import annotations
@@ -19,10 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.text import LETTERS_ONLY, letter_tokens, lowercase, tokenize
-
-# Largest vocabulary (stop words plus lexicon forms) shipped whole to every task.
-BROADCAST_VOCABULARY_ROWS = 2_000_000
+from eventlake.functions.text import letter_tokens, lowercase, tokenize
 
 
 def distinct_docs(corpus: DataFrame, column: str = "text") -> DataFrame:
@@ -43,49 +39,22 @@ def letter_token_docs(corpus: DataFrame, column: str = "text") -> DataFrame:
     return distinct_docs(corpus, column).select("doc_id", tokens.alias("tokens"))
 
 
-def vocabulary(stop_words: DataFrame, lexicon: DataFrame | None) -> DataFrame:
-    """``form, is_stop, lemma, lemma_is_stop`` for every stop word and lexicon form."""
-    stops = stop_words.select(F.col("word").alias("form")).distinct().withColumn("is_stop", F.lit(True))
-    if lexicon is None:
-        return stops.select("form", "is_stop", F.lit(None).cast("string").alias("lemma"), F.lit(None).cast("boolean").alias("lemma_is_stop"))
-    lemma_stops = stops.select(F.col("form").alias("lemma"), F.col("is_stop").alias("lemma_is_stop"))
-    forms = lexicon.select("form", "lemma").join(lemma_stops, "lemma", "left")
-    return (
-        stops.join(forms, "form", "full_outer")
-        .select(
-            "form",
-            F.coalesce("is_stop", F.lit(False)).alias("is_stop"),
-            "lemma",
-            F.coalesce("lemma_is_stop", F.lit(False)).alias("lemma_is_stop"),
-        )
-    )
-
-
-def _sized_for_broadcast(vocab: DataFrame) -> DataFrame:
-    rows = vocab.count()
-    return F.broadcast(vocab) if rows <= BROADCAST_VOCABULARY_ROWS else vocab
-
-
-def _token_rows(corpus: DataFrame, column: str, vocab: DataFrame) -> DataFrame:
-    """One row per raw token (or one per empty document) with its vocabulary flags."""
-    docs = distinct_docs(corpus, column)
-    rows = docs.select(
+def _token_rows(corpus: DataFrame, column: str, stop_words: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
+    """One row per letter token (or one per document without any), with its lemma and what stop words say of both."""
+    rows = distinct_docs(corpus, column).select(
         "doc_id",
         F.col(column).isNull().alias("__null_text"),
-        F.posexplode_outer(tokenize(lowercase(F.col(column)))).alias("pos", "token"),
+        F.posexplode_outer(letter_tokens(tokenize(lowercase(F.col(column))))).alias("pos", "token"),
     )
-    looked_up = rows.join(_sized_for_broadcast(vocab), rows["token"] == vocab["form"], "left")
-    letters = F.coalesce(F.col("token").rlike(LETTERS_ONLY), F.lit(False))
-    kept = letters & ~F.coalesce(F.col("is_stop"), F.lit(False))
-    lemma = F.coalesce(F.col("lemma"), F.col("token"))
-    return looked_up.select(
-        "doc_id",
-        "__null_text",
-        "pos",
-        "token",
-        kept.alias("kept"),
-        lemma.alias("lemma"),
-        (kept & ~F.coalesce(F.col("lemma_is_stop"), F.lit(False)) & (F.length(lemma) > 1)).alias("lemma_kept"),
+    rows = rows.join(stop_words.select(F.col("word").alias("token"), F.lit(True).alias("is_stop")), "token", "left")
+    rows = rows.withColumn("kept", F.col("token").isNotNull() & F.col("is_stop").isNull())
+    if lexicon is None:
+        return rows
+    rows = rows.join(lexicon.select(F.col("form").alias("token"), F.col("lemma").alias("listed")), "token", "left")
+    rows = rows.withColumn("lemma", F.coalesce("listed", "token"))
+    lemma_stops = stop_words.select(F.col("word").alias("lemma"), F.lit(True).alias("lemma_is_stop"))
+    return rows.join(lemma_stops, "lemma", "left").withColumn(
+        "lemma_kept", F.col("kept") & F.col("lemma_is_stop").isNull() & (F.length("lemma") > 1)
     )
 
 
@@ -99,19 +68,19 @@ def _regroup(rows: DataFrame, keep: Column, value: Column, out: str) -> DataFram
 
 def remove_stopwords(corpus: DataFrame, stop_words: DataFrame, column: str = "text") -> DataFrame:
     """``doc_id, tokens``: letter tokens that are not stop words."""
-    rows = _token_rows(corpus, column, vocabulary(stop_words, None))
+    rows = _token_rows(corpus, column, stop_words)
     return _regroup(rows, F.col("kept"), F.col("token"), "tokens")
 
 
 def lemmatize(corpus: DataFrame, stop_words: DataFrame, lexicon: DataFrame, column: str = "text") -> DataFrame:
     """``doc_id, lemmas``: the lemma of each remaining token (a form not in the lexicon is its own lemma)."""
-    rows = _token_rows(corpus, column, vocabulary(stop_words, lexicon))
+    rows = _token_rows(corpus, column, stop_words, lexicon)
     return _regroup(rows, F.col("kept"), F.col("lemma"), "lemmas")
 
 
 def filter_lemmas(corpus: DataFrame, stop_words: DataFrame, lexicon: DataFrame, column: str = "text") -> DataFrame:
     """``doc_id, lemmas``: lemmas that are neither stop words nor one letter long."""
-    rows = _token_rows(corpus, column, vocabulary(stop_words, lexicon))
+    rows = _token_rows(corpus, column, stop_words, lexicon)
     return _regroup(rows, F.col("lemma_kept"), F.col("lemma"), "lemmas")
 
 

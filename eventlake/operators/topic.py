@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RECORD_ID = ["topic", "partition", "offset"]
 DELIVERED = "delivered"
 MISSING = "missing"
 NO_EVENT = "no_event"
@@ -92,5 +91,5 @@ def reconcile_users_events(users: DataFrame, decoded: DataFrame) -> DataFrame:
 
 def users_without_events(users: DataFrame, decoded: DataFrame) -> DataFrame:
     """Stored users no decodable event carries the id of."""
-    ids = decoded.filter(F.col("error").isNull()).select("id")
+    ids = decoded.filter(F.col("error").isNull()).select("id").distinct()
     return users.join(ids, "id", "left_anti")

@@ -55,7 +55,9 @@ def first_requests(with_ids: DataFrame, users: DataFrame) -> DataFrame:
     """The requests that win their email: the smallest ``seq`` per email, when
     no stored user has the email. Comparison is exact."""
     first = with_ids.groupBy("email").agg(F.min("seq").alias("seq"))
-    fresh = first.join(users.select("email"), "email", "left_anti")
+    # The batch is small beside the stored users, so Spark can send it to them.
+    taken = users.select("email").join(first.select("email"), "email", "left_semi")
+    fresh = first.join(taken, "email", "left_anti")
     return with_ids.join(fresh.select("seq"), "seq", "left_semi")
 
 

@@ -52,30 +52,3 @@ def normalize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Session setting naming a folder with the sentence encoder's files
 # (``model.onnx`` and ``tokenizer.json``), readable by every executor.
-ENCODER_CONF = "spark.eventlake.encoder.dir"
-
-
-def _encoder(spark: SparkSession):
-    from eventlake.operators.embed import minilm_encoder
-
-    model_dir = spark.conf.get(ENCODER_CONF, None)
-    if not model_dir:
-        raise RuntimeError(f"set {ENCODER_CONF} to the folder holding the sentence encoder's files")
-    return minilm_encoder(model_dir)
-
-
-def embed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id, embedding``: each distinct document's text encoded as it is."""
-    from eventlake.operators.embed import embed_corpus as embed
-
-    return embed(_corpus(spark, data_dir), _encoder(spark))
-
-
-def normalize_and_embed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id, normalized, embedding``: the normalized text and its embedding."""
-    from pyspark.sql import functions as F
-
-    from eventlake.operators.embed import embedding_column
-
-    normalized = normalize_corpus(spark, data_dir)
-    return normalized.select("doc_id", "normalized", embedding_column(F.col("normalized"), _encoder(spark)).alias("embedding"))

@@ -41,15 +41,16 @@ def enforce_unique_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid requests that win their email against stored users and earlier requests."""
     users = read_users(spark, data_dir, USERS)
     validated = ops.validate_requests(read_table(spark, data_dir, REQUESTS)).filter(F.col("valid"))
-    first = validated.groupBy("email").agg(F.min("seq").alias("seq"))
-    fresh = first.join(users.select("email"), "email", "left_anti")
-    return validated.join(fresh.select("seq"), "seq", "left_semi").select("seq", "name", "email")
+    return ops.first_requests(validated, users).select("seq", "name", "email")
 
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refused request with its reason; duplicates keep the id they used up."""
     _, outcome = _judged(spark, data_dir)
-    return outcome.rejected.select("seq", "reason", "body", "name", "email", "id")
+    path = storage.run_folder(spark, "rejected_requests")
+    outcome.rejected.select("seq", "reason", "body", "name", "email", "id").write.parquet(path)
+    outcome.release()
+    return spark.read.parquet(path)
 
 
 def register_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,27 +82,6 @@ LEXICON = StructType(
     ]
 )
 
-# Outcome of a sign-up load for one request.
-REJECTS = StructType(
-    [
-        StructField("seq", LongType(), True),
-        StructField("reason", StringType(), True),
-        StructField("body", StringType(), True),
-        StructField("name", StringType(), True),
-        StructField("email", StringType(), True),
-        StructField("id", LongType(), True),
-    ]
-)
-
-VALIDATED = StructType(
-    [
-        StructField("seq", LongType(), True),
-        StructField("valid", BooleanType(), True),
-        StructField("name", StringType(), True),
-        StructField("email", StringType(), True),
-    ]
-)
-
 EMBEDDING = ArrayType(FloatType())
 
 # Columns of the Avro lake, in order.

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.operators.decode import DEFAULT_SUBJECT, decode_framed_events
 from eventlake.sources.registry import Registry
+from eventlake.streaming.taps import show_rows
 
 CONSUMED_COLUMNS = [
     "key", "id", "name", "email", "created_at", "source", "error", "partition", "offset", "timestamp",
@@ -38,14 +39,14 @@ def start_consumer(
 ) -> StreamingQuery:
     """Consume from the earliest offset, then resume from the checkpoint's progress.
 
-    ``sink`` is ``console`` (print each record) or a file format writing to ``path``.
+    ``sink`` is ``console`` (print each batch's first records) or a file format writing to ``path``.
     """
     if not checkpoint:
         raise ValueError("a checkpoint location is required to resume consumption")
     writer = consumed_events(envelopes, registry, mode=mode).writeStream.outputMode("append")
     writer = writer.option("checkpointLocation", checkpoint)
     if sink == "console":
-        writer = writer.format("console").option("truncate", "false")
+        writer = writer.foreachBatch(show_rows())
     else:
         writer = writer.format(sink).option("path", path)
     if trigger:

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+def show_rows(num_rows: int = 20) -> Callable[[DataFrame, int], None]:
+    """A batch function that prints the first rows of each batch."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}")
+        batch.show(num_rows, truncate=False)
+
+    return show
+
+
 def start_tap(
     df: DataFrame,
     name: str,
@@ -16,14 +26,13 @@ def start_tap(
     checkpoint: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Show each micro-batch, untruncated, up to ``num_rows`` rows (console sink).
+    """Show the first ``num_rows`` rows of each micro-batch, untruncated; only these reach the driver.
 
     ``fmt="memory"`` keeps the rows in an in-memory table named ``name``
     instead, for tests; ``"noop"`` runs the tap without output.
     """
-    writer = df.writeStream.outputMode("append").format(fmt).queryName(name)
-    if fmt == "console":
-        writer = writer.option("numRows", int(num_rows)).option("truncate", "false")
+    writer = df.writeStream.outputMode("append").queryName(name)
+    writer = writer.foreachBatch(show_rows(num_rows)) if fmt == "console" else writer.format(fmt)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     if trigger:

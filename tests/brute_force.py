@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import re
 
-from eventlake.functions.text import TOKEN_SPLIT
+# White space, dashes, dots, brackets and signs, commas and colons, a final period, clitics.
+TOKEN_SPLIT = r"""\s+|--|\.{2,}|[;@#$%&?!*()\[\]{}<>"`]|[,:]|\.["')\]]*(?:\s|$)|(?:n't|'(?:s|m|d|ll|re|ve))\b"""
 
 
 def read_varint(b, i, max_bytes=10):

@@ -39,7 +39,7 @@ def test_restart_adds_new_input_once(spark, small_dir):
     first = once()
     assert once() == first
     env.filter(F.col("offset") % 2 == 1).write.parquet(f"{inbox}/b")
-    assert _rows(spark.read.parquet(lake)) == _rows(spark.read.parquet(lake)) and once() > first
+    assert once() > first
     assert _rows(spark.read.parquet(lake)) == _rows(lake_rows(parsed_events(env, "avro", registry)))
 
 

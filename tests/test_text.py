@@ -9,9 +9,9 @@ from tests import brute_force as bf
 STOP = ["a", "an", "the", "of", "and", "is", "than", "i", "do", "now"]
 LEXICON = [("running", "run"), ("runs", "run"), ("better", "well"), ("walked", "walk"), ("coding", "code"), ("done", "do")]
 DOCS = [
-    (1, "Running runs better than walked!", "run run well walk"),
-    (2, "I love coding!", "love code"),
-    (3, "Natural Language Processing is great.", "natural language processing great"),
+    (1, "The running dog walked and runs better", "run dog walk run well"),
+    (2, "Do the coding now!", "code"),
+    (3, "Rain fell, and a better boat is done.", "rain fell well boat"),
     (4, "well-known café abc123 plain", "plain"),
     (5, "mail bob@example.com now", "mail bob"),
     (6, "red,green blue", "red green blue"),
@@ -22,7 +22,8 @@ DOCS = [
     (11, None, None),
     (12, "   \t\n", ""),
     (13, "Don't STOP... it's fine--really (ok)", "stop it fine really ok"),
-    (1, "Running runs better than walked!", "run run well walk"),
+    (14, "alpha\u0085 beta\u2028 the\u2029 gamma", "gamma"),
+    (1, "The running dog walked and runs better", "run dog walk run well"),
 ]
 
 

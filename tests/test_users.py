@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.operators import users as ops
-from eventlake.operators.ranking import number_rows
+from eventlake.operators.ranking import add_buckets, number_rows
 from eventlake.plans import users as plans
 from eventlake.sources.signup_store import SignupStore
 from eventlake.sources.tables import read_table, read_users
@@ -61,13 +61,19 @@ def test_stored_emails_win_over_requests(spark, requests):
     assert min(r.id for r in outcome.accepted.collect()) == 41
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 1 << 16])
+@pytest.mark.parametrize("buckets", [1, 3, 1000])
 def test_numbering_is_consecutive_for_any_bucket_count(spark, buckets):
     keys = spark.createDataFrame([(k,) for k in [5, 900, 17, 3, 10_000, 11, 12, 400]], "k long")
-    got = sorted((r.k, r.n) for r in number_rows(keys, "k", 100, "n", max_buckets=buckets).collect())
+    got = sorted((r.k, r.n) for r in number_rows(keys, "k", 100, "n", buckets=buckets).collect())
     assert [n for _, n in got] == list(range(100, 108))
 
 
+def test_an_outlier_does_not_fill_a_bucket(spark):
+    keys = spark.range(20_001).selectExpr("IF(id = 20000, 1000000000000, id) AS k")
+    sizes = [r["count"] for r in add_buckets(keys, "k", 100).groupBy("__bucket").count().collect()]
+    assert max(sizes) <= 2 * 20_001 / 100
+
+
 def test_loads_match_brute_force(spark, data_dir):
     requests = {r.seq: r.body for r in read_table(spark, data_dir, "registration_requests").collect()}
     users = [tuple(r) for r in read_users(spark, data_dir).collect()]
