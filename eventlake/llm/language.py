@@ -92,9 +92,12 @@ def fit_languages(
     At most ``sample_rows`` rows of each language are used, picked by a hash of
     their id, so the model does not depend on partitioning.
     """
-    rank = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = labelled.filter("lang IS NOT NULL").select("doc_id", "lang")
-    ids = ids.withColumn("rank", F.row_number().over(rank)).filter(F.col("rank") <= sample_rows).select("doc_id", "lang")
+    ids = labelled.filter("lang IS NOT NULL").select("doc_id", "lang", F.xxhash64("doc_id").alias("hash"))
+    # First within shares of a language, so that a common one doesn't meet in one task.
+    for part in (["lang", F.pmod(F.xxhash64("hash"), F.lit(64))], ["lang"]):
+        rank = Window.partitionBy(*part).orderBy("hash", "doc_id")
+        ids = ids.withColumn("rank", F.row_number().over(rank)).filter(F.col("rank") <= sample_rows).drop("rank")
+    ids = ids.select("doc_id", "lang")
     sample = labelled.select("doc_id", "lang", "text").join(ids, ["doc_id", "lang"], "left_semi")
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
