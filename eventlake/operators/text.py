@@ -90,3 +90,17 @@ def normalize_corpus(
     """``doc_id, <out>``: the surviving lemmas joined with single spaces."""
     lemmas = filter_lemmas(corpus, stop_words, lexicon, column)
     return lemmas.select("doc_id", F.array_join("lemmas", " ").alias(out))
+
+
+def keyword_index(corpus: DataFrame, stop_words: DataFrame, lexicon: DataFrame, column: str = "text") -> DataFrame:
+    """``doc_id, term, tf, df, weight``: one row per document and distinct lemma in it.
+
+    ``tf`` counts the term in the document, ``df`` the documents that hold it;
+    ``weight`` is ``tf * ln((N + 1) / (df + 1))`` for ``N`` documents with a text.
+    """
+    n_docs = corpus.filter(F.col(column).isNotNull()).select("doc_id").distinct().count()
+    lemmas = filter_lemmas(corpus, stop_words, lexicon, column)
+    terms = lemmas.select("doc_id", F.explode("lemmas").alias("term")).groupBy("doc_id", "term").agg(F.count("*").alias("tf"))
+    holders = terms.groupBy("term").agg(F.count("*").alias("df"))
+    weight = F.col("tf") * F.ln(F.lit(n_docs + 1) / (F.col("df") + 1))
+    return terms.join(holders, "term").select("doc_id", "term", "tf", "df", weight.alias("weight"))

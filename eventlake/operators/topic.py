@@ -9,7 +9,7 @@ it moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DELIVERED = "delivered"
@@ -93,3 +93,21 @@ def users_without_events(users: DataFrame, decoded: DataFrame) -> DataFrame:
     """Stored users no decodable event carries the id of."""
     ids = decoded.filter(F.col("error").isNull()).select("id").distinct()
     return users.join(ids, "id", "left_anti")
+
+
+# YYYY-MM-DDTHH:MM:SS, an optional fraction of six digits, and the UTC zone.
+EVENT_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{6})?(\+00:00|Z)\z"
+
+
+def daily_signups(lake: DataFrame) -> DataFrame:
+    """``day, new_users, total_users``: users by the UTC day of their earliest readable ``event_time``.
+
+    Users without one are counted in a row whose ``day`` and ``total_users`` are null.
+    """
+    text = F.col("event_time")
+    readable = text.rlike(EVENT_TIME) & ~text.startswith("0000")
+    day = F.when(readable, F.substring(text, 1, 10).try_cast("date"))
+    per_day = lake.groupBy("id").agg(F.min(day).alias("day")).groupBy("day").agg(F.count("*").alias("new_users"))
+    known = F.when(F.col("day").isNotNull(), F.col("new_users"))
+    so_far = F.sum(known).over(Window.orderBy("day"))  # one row per day
+    return per_day.select("day", "new_users", F.when(F.col("day").isNotNull(), so_far).alias("total_users"))

@@ -103,3 +103,8 @@ def reconcile_users_events(spark: SparkSession, data_dir: str) -> DataFrame:
     registry, envelopes = _registry_and_topic(spark, data_dir)
     decoded = decode.decode_framed_events(envelopes, registry, keep=["partition", "offset", "timestamp"])
     return topic.reconcile_users_events(read_users(spark, data_dir), decoded)
+
+
+def daily_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New users per UTC day in the lake that the Avro topic fills, and the running total."""
+    return topic.daily_signups(ingest_user_events(spark, data_dir))

@@ -52,3 +52,9 @@ def normalize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Session setting naming a folder with the sentence encoder's files
 # (``model.onnx`` and ``tokenizer.json``), readable by every executor.
+
+
+def keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A keyword search index of the normalized corpus."""
+    stop_words, lexicon = (read_table(spark, data_dir, t) for t in (STOP_WORDS, LEXICON))
+    return ops.keyword_index(_corpus(spark, data_dir), stop_words, lexicon)
