@@ -19,7 +19,7 @@ WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    return root or f"{spark.conf.get(WAREHOUSE_CONF).rstrip('/')}/_checkpoints"
+    return root or f"{spark.conf.get(WAREHOUSE_CONF).rstrip('/')}/checkpoints"
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
