@@ -89,6 +89,16 @@ def _file(text: np.ndarray, hasher: SubstringHash, gram: int, length: int) -> tu
     return smallest[first], first, last, hashes
 
 
+def _places(hashes: np.ndarray, gram: np.ndarray, last: np.ndarray, width: int) -> np.ndarray:
+    """Where the gram of each run is: all strings of a run hold it, so it is the first such gram in the last one."""
+    places = [np.zeros(0, dtype=np.int64)]
+    for k in range(0, len(gram), 1 << 14):
+        starts = last[k : k + (1 << 14)]
+        inside = hashes[starts[:, None] + np.arange(width)] == gram[k : k + (1 << 14), None]
+        places.append(starts + inside.argmax(axis=1))
+    return np.concatenate(places)
+
+
 def _stretches(text: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
     """Parts of a text that together hold each of its strings once."""
     for at in range(0, len(text) - length + 1, STRETCH):
@@ -116,13 +126,14 @@ def _coarse_rows(texts: DataFrame, length: int) -> DataFrame:
                     spans.read(part)
                     span = spans.of(first, last + length)
                     head, times = _merged(gram, span)
-                    out.append(pd.DataFrame({
-                        "text_key": key, "gram": gram[head].view(np.int64), "span": span[head].view(np.int64),
-                        "first": at + first[head], "last": at + last[head + times - 1], "times": times,
-                    }))
+                    out.append((
+                        np.full(len(head), key), gram[head].view(np.int64), span[head].view(np.int64),
+                        at + first[head], at + last[head + times - 1], times,
+                    ))
             if out:
-                yield pd.concat(out)
+                yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*out)))))
 
+    columns = ["text_key", "gram", "span", "first", "last", "times"]
     return texts.select("text_key", "text").mapInPandas(
         rows, "text_key long, gram long, span long, first int, last int, times int"
     )
@@ -147,11 +158,12 @@ def _fine_rows(packed: DataFrame, open_: DataFrame, length: int) -> DataFrame:
                 wanted = np.concatenate([[0], np.cumsum(np.cumsum(edges) > 0)])
                 for at, part in _stretches(np.frombuffer(text, dtype=np.uint8), length):
                     gram, first, last, hashes = _file(part, grams, FINE, length)
-                    for k in np.flatnonzero(wanted[at + last + 1] > wanted[at + first]).tolist():
-                        # All strings of a run hold its gram, so it is the first such gram in the last one.
-                        place = last[k] + np.argmax(hashes[last[k] : last[k] + length - FINE + 1] == gram[k])
-                        a, p, b = at + int(first[k]), at + int(place), at + int(last[k])
-                        row = (int(gram[k].view(np.int64)), text[a:p], text[p + FINE : b + length])
+                    open_runs = wanted[at + last + 1] > wanted[at + first]
+                    gram, first, last = gram[open_runs], first[open_runs], last[open_runs]
+                    place = _places(hashes, gram, last, length - FINE + 1)
+                    runs = (gram.view(np.int64), at + first, at + place, at + last)
+                    for g, a, p, b in zip(*(x.tolist() for x in runs)):
+                        row = (g, text[a:p], text[p + FINE : b + length])
                         if out and out[-1][0] == key and out[-1][1:4] == row:
                             out[-1] = (*out[-1][:5], b, out[-1][6] + 1)
                         else:
