@@ -95,6 +95,19 @@ def users_without_events(users: DataFrame, decoded: DataFrame) -> DataFrame:
     return users.join(ids, "id", "left_anti")
 
 
+def first_events(decoded: DataFrame) -> DataFrame:
+    """``id, name, email`` as each id's first event has them; needs ``timestamp, topic, partition, offset``."""
+    order = F.struct("timestamp", "topic", "partition", "offset", "name", "email")
+    first = decoded.filter(F.col("error").isNull()).groupBy("id").agg(F.min(order).alias("first"))
+    return first.select("id", "first.name", "first.email")
+
+
+def restored_users(first: DataFrame) -> DataFrame:
+    """The users that first events describe; of several ids with one email, the smallest had it."""
+    owner = first.groupBy("email").agg(F.min(F.struct("id", "name")).alias("owner"))
+    return owner.select("owner.id", "owner.name", "email")
+
+
 # YYYY-MM-DDTHH:MM:SS, an optional fraction of six digits, and the UTC zone.
 EVENT_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{6})?(\+00:00|Z)\z"
 

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import storage
+from eventlake.operators import decode, topic
 from eventlake.operators import users as ops
-from eventlake.sources.registry import read_registry
+from eventlake.sources.registry import Registry, read_registry
 from eventlake.sources.signup_store import SignupStore
 from eventlake.sources.tables import read_table, read_users
+from eventlake.streaming.ingest import drain, ingest_events
 
 USERS = "user_accounts"
 REQUESTS = "registration_requests"
+AVRO_TOPIC = "avro_envelopes"
 
 
 def list_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +69,39 @@ def register_users(spark: SparkSession, data_dir: str) -> DataFrame:
     store.create(read_users(spark, data_dir, USERS))
     store.apply(read_table(spark, data_dir, REQUESTS), 0)
     return store.users()
+
+
+def load_into_lake(store: SignupStore, requests: DataFrame, batch: int, lake: str, checkpoint: str, registry: Registry) -> None:
+    """Apply one batch of requests, then stream the events it published into the lake.
+
+    Repeating a batch changes neither the users nor the lake.
+    """
+    store.apply(requests, batch)
+    events = store.event_stream()
+    drain(ingest_events(store.spark, events, lake, checkpoint, registry=registry, trigger={"availableNow": True}))
+
+
+def signup_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole request log, publish an event for each new user, and return the lake that they are streamed into."""
+    registry = read_registry(spark, data_dir)
+    run = storage.run_folder(spark, "signup_to_lake")
+    store = SignupStore(spark, f"{run}/store", event_record=registry.schemas[1])
+    store.create(read_users(spark, data_dir, USERS))
+    load_into_lake(store, read_table(spark, data_dir, REQUESTS), 0, f"{run}/lake", f"{run}/checkpoint", registry)
+    return spark.read.parquet(f"{run}/lake")
+
+
+def restore_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a lost users table from the topic's events, in a sign-up store that takes later loads.
+
+    The store's ids go on after the largest one of any event, restored or not.
+    """
+    decoded = decode.decode_framed_events(
+        read_table(spark, data_dir, AVRO_TOPIC), read_registry(spark, data_dir), keep=["timestamp", "topic", "partition", "offset"]
+    )
+    run = storage.run_folder(spark, "restore_users")
+    topic.first_events(decoded).write.parquet(f"{run}/first_events")
+    first = spark.read.parquet(f"{run}/first_events")
+    store = SignupStore(spark, f"{run}/store")
+    store.create(topic.restored_users(first), high_water_mark=first.agg(F.max("id")).first()[0])
+    return store.users()

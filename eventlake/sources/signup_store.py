@@ -49,8 +49,11 @@ class SignupStore:
     def committed(self, batch: int) -> bool:
         return storage.exists(self.spark, f"{self._path('commits', batch)}/_SUCCESS")
 
-    def create(self, initial: DataFrame | None = None) -> None:
-        """Create the users table if absent; an existing table keeps its rows."""
+    def create(self, initial: DataFrame | None = None, high_water_mark: int | None = None) -> None:
+        """Create the users table if absent; an existing table keeps its rows.
+
+        New ids follow ``high_water_mark``, by default the largest stored id.
+        """
         if self.committed(INITIAL_BATCH):
             return
         rows = initial.select("id", "name", "email") if initial is not None else self.spark.createDataFrame(
@@ -58,7 +61,7 @@ class SignupStore:
         )
         rows = rows.withColumn("seq", F.lit(None).cast("long"))
         rows.write.mode("overwrite").parquet(self._path("users", INITIAL_BATCH))
-        mark = rows.agg(F.max("id")).first()[0]
+        mark = high_water_mark if high_water_mark is not None else rows.agg(F.max("id")).first()[0]
         self._commit(INITIAL_BATCH, int(mark) if mark is not None else 0)
 
     def _commit(self, batch: int, mark: int) -> None:
@@ -91,6 +94,19 @@ class SignupStore:
         """The users table: every committed batch's accepted rows."""
         return self._users_rows(self.committed_batches()).select("id", "name", "email")
 
+    def event_stream(self) -> DataFrame:
+        """The events in the store's own folder, as a stream of topic records.
+
+        Ids are never reused, so they serve as offsets. Start the stream once
+        the batches to read are applied.
+        """
+        columns = "key binary, value binary, id long, created_at string, partition int, topic string"
+        events = self.spark.readStream.schema(columns).parquet(f"{self._path('events')}/*")
+        return events.select(
+            "key", "value", "topic", "partition", F.col("id").alias("offset"),
+            F.col("created_at").cast("timestamp").alias("timestamp"), F.lit(0).alias("timestamp_type"),
+        )
+
     def rejects(self) -> DataFrame:
         batches = self.committed_batches()
         path = self._path("rejects")
