@@ -1,26 +1,24 @@
-"""Avro binary encoding: column expressions to write records, a batch reader to read them.
+"""Avro binary encoding: vectorized functions to read and write batches of flat records.
 
 Avro writes a ``long`` or ``int`` as a zigzag varint (seven bits per byte,
 least significant group first, high bit set on every byte but the last) and a
 ``string`` or ``bytes`` value as a ``long`` byte count followed by the bytes.
 
-Reading has to walk each payload byte by byte, carrying the position from
-field to field, and writing has to emit a variable number of bytes per value.
-As column expressions both need long chains of projections or deeply nested
-expressions whose generated code is too large to compile or run fast, so
-records are read and written by plain loops over one Arrow batch of rows,
-run as vectorized pandas UDFs (``record_reader``, ``record_writer``).
+All records of an Arrow batch are read together, field by field: NumPy steps
+through the batch's value buffer with one position per record. Writing fills
+the value buffer of the result in the same way.
 """
 
 from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-# The batch reader below runs on executors; ship its code with the UDF so the
+# The functions below run on executors; ship their code with the UDF so the
 # executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,42 +33,46 @@ BAD_RECORD = "bad_record"
 # Spark type of each supported Avro type.
 SPARK_TYPES = {"null": "string", "boolean": "boolean", "int": "int", "long": "long", "string": "string", "bytes": "binary"}
 
+ARROW_TYPES = {
+    "null": pa.string(), "boolean": pa.bool_(), "int": pa.int32(), "long": pa.int64(), "string": pa.string(), "bytes": pa.binary(),
+}
+
 # Longest varint Avro accepts for a long (64 bits) and an int (32 bits).
 LONG_MAX_BYTES = 10
 INT_MAX_BYTES = 5
 
 
-def _varint(u: int) -> bytes:
-    out = bytearray()
-    while True:
-        byte = u & 0x7F
-        u >>= 7
-        if u:
-            out.append(byte | 0x80)
-        else:
-            out.append(byte)
-            return bytes(out)
-
-
-def write_record(values, types: tuple[str, ...]) -> bytes | None:
-    """The Avro binary encoding of one flat record; None when a required value is null."""
-    out = bytearray()
-    for v, t in zip(values, types):
-        if t == "null":
-            continue
-        if v is None or (isinstance(v, float) and v != v):
-            return None
-        if t == "boolean":
-            out.append(1 if v else 0)
-        elif t in ("int", "long"):
-            n = int(v)
-            bits = 32 if t == "int" else 64
-            out += _varint(((n << 1) ^ (n >> (bits - 1))) & ((1 << bits) - 1))
-        else:
-            data = v.encode("utf-8") if isinstance(v, str) else bytes(v)
-            out += _varint(len(data) << 1)
-            out += data
-    return bytes(out)
+def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all values, and where each value starts and ends in them."""
+    values = values.cast(pa.binary())
+    _, offsets, data = values.buffers()
+    edges = np.frombuffer(offsets, dtype=np.int32)[values.offset : values.offset + len(values) + 1].astype(np.int64)
+    data = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(1, dtype=np.uint8)
+    return data, edges[:-1], edges[1:]
+
+
+def _inside(start: np.ndarray, length: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` bytes lie in one of the spans, which are in order and apart."""
+    edges = np.stack([start, start + length], axis=1).ravel()
+    gaps = np.diff(edges, prepend=0, append=size)
+    return np.repeat(np.arange(len(gaps)) % 2 == 1, gaps)
+
+
+def _binary(data: np.ndarray, length: np.ndarray, valid: np.ndarray | None = None) -> pa.Array:
+    """Binary values of these lengths, one after the other in ``data``."""
+    offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+    bitmap = None if valid is None else pa.py_buffer(np.packbits(valid, bitorder="little"))
+    return pa.Array.from_buffers(pa.binary(), len(length), [bitmap, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _varints(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ten bytes for each number, and how many of them it takes."""
+    unsigned = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)
+    groups = unsigned[:, None] >> (np.arange(LONG_MAX_BYTES, dtype=np.uint64) * np.uint64(7))
+    count = np.maximum((groups > 0).sum(axis=1), 1)
+    digits = (groups & np.uint64(0x7F)).astype(np.uint8) | np.uint8(0x80)
+    digits[np.arange(len(numbers)), count - 1] &= 0x7F
+    return digits, count
 
 
 def frame_header(schema_id: int) -> bytes:
@@ -79,65 +81,98 @@ def frame_header(schema_id: int) -> bytes:
 
 
 def record_writer(types: tuple[str, ...], schema_id: int | None):
-    """A vectorized UDF encoding a struct of the record's fields, framed when ``schema_id`` is given."""
+    """A vectorized UDF encoding a struct of the record's fields, framed when ``schema_id`` is given.
+
+    A record with a null in a field of another type than ``null`` is null.
+    """
     header = frame_header(schema_id) if schema_id is not None else b""
 
-    def write(fields: pd.DataFrame) -> pd.Series:
-        rows = fields.itertuples(index=False, name=None)
-        encoded = []
-        for row in rows:
-            body = write_record(row, types)
-            encoded.append(None if body is None else header + body)
-        return pd.Series(encoded, dtype=object)
-
-    return F.pandas_udf(write, "binary")
-
-
-def _read_varint(b: bytes, i: int, max_bytes: int):
-    """Unsigned varint at ``i``: (value, next position), or None if it runs out or is too long."""
-    value = 0
-    for k in range(max_bytes):
-        if i >= len(b):
-            return None
-        c = b[i]
-        i += 1
-        value |= (c & 0x7F) << (7 * k)
-        if c < 0x80:
-            return value, i
-    return None
-
-
-def _zigzag(u: int, bits: int) -> int:
-    u &= (1 << bits) - 1
-    return (u >> 1) ^ -(u & 1)
-
-
-def read_record(b: bytes, i: int, types: tuple[str, ...]):
-    """Read one flat Avro record of field ``types`` from byte ``i``: list of values, or None."""
-    out = []
-    for t in types:
-        if t == "null":
-            out.append(None)
-        elif t == "boolean":
-            if i >= len(b):
-                return None
-            out.append(b[i] == 1)
-            i += 1
-        else:
-            got = _read_varint(b, i, INT_MAX_BYTES if t == "int" else LONG_MAX_BYTES)
-            if got is None:
-                return None
-            u, i = got
-            n = _zigzag(u, 32 if t == "int" else 64)
-            if t in ("int", "long"):
-                out.append(n)
-                continue
-            if n < 0 or i + n > len(b):
-                return None
-            piece = b[i : i + n]
-            i += n
-            out.append(piece.decode("utf-8", "replace") if t == "string" else piece)
-    return out
+    def write(fields: pa.Array) -> pa.Array:
+        columns = [(c, t) for c, t in zip(fields.flatten(), types) if t != "null"]
+        valid = np.ones(len(fields), dtype=bool)
+        for column, _ in columns:
+            valid &= column.is_valid().to_numpy(zero_copy_only=False)
+        n = int(valid.sum())
+
+        # Every part has a length for each record, and either rows of bytes or one text after the other.
+        parts = [(np.full(n, len(header)), np.tile(np.frombuffer(header, dtype=np.uint8), (n, 1)), None)]
+        for column, kind in columns:
+            column = column.filter(pa.array(valid))
+            if kind == "boolean":
+                parts.append((np.ones(n, dtype=np.int64), column.cast(pa.uint8()).to_numpy()[:, None], None))
+            elif kind in ("int", "long"):
+                digits, count = _varints(column.cast(pa.int64()).to_numpy())
+                parts.append((count, digits, None))
+            elif n:
+                data, start, end = _bytes_of(column)
+                digits, count = _varints(end - start)
+                parts += [(count, digits, None), (end - start, None, data[start[0] : end[-1]])]
+
+        length = np.zeros(len(fields), dtype=np.int64)
+        length[valid] = sum(part[0] for part in parts)
+        out = np.zeros(int(length.sum()), dtype=np.uint8)
+        at = (np.cumsum(length) - length)[valid]
+        for count, digits, text in parts:
+            if text is not None:
+                out[_inside(at, count, len(out))] = text
+            else:
+                for k in range(int(count.max(initial=0))):
+                    longer = count > k
+                    out[at[longer] + k] = digits[longer, k]
+            at = at + count
+        return _binary(out, length, valid)
+
+    return F.arrow_udf(write, "binary")
+
+
+def _read_numbers(data: np.ndarray, at: np.ndarray, end: np.ndarray, bits: int) -> tuple[np.ndarray, ...]:
+    """A number from each position: its value, the next position, and whether it is whole and not too long."""
+    value, open_ = np.zeros(len(at), dtype=np.uint64), np.ones(len(at), dtype=bool)
+    for k in range(INT_MAX_BYTES if bits == 32 else LONG_MAX_BYTES):
+        here = open_ & (at < end)
+        if not here.any():
+            break
+        byte = np.where(here, data.take(at, mode="clip"), 0)
+        value |= (byte & 0x7F).astype(np.uint64) << np.uint64(7 * k)
+        open_ &= ~here | (byte >= 0x80)
+        at = at + here
+    if bits == 32:
+        value &= np.uint64(0xFFFFFFFF)
+    return (value >> np.uint64(1)).view(np.int64) ^ -(value & np.uint64(1)).view(np.int64), at, ~open_
+
+
+def _read_records(data: np.ndarray, at: np.ndarray, end: np.ndarray, types: tuple[str, ...]) -> tuple[np.ndarray, list[pa.Array]]:
+    """One flat record from each position: which ones are whole, and the fields of those."""
+    whole, found = np.ones(len(at), dtype=bool), []
+    for kind in types:
+        value = length = None
+        if kind == "boolean":
+            whole &= at < end
+            value, at = data.take(at, mode="clip") == 1, at + 1
+        elif kind != "null":
+            value, at, ended = _read_numbers(data, at, end, 32 if kind == "int" else 64)
+            whole &= ended
+            if kind in ("string", "bytes"):
+                whole &= (value >= 0) & (value <= end - at)
+                value, length = at, np.where(whole, value, 0)
+                at = at + length
+        found.append((value, length))
+
+    def column(value: np.ndarray | None, length: np.ndarray | None) -> pa.Array:
+        if value is None:
+            return pa.nulls(int(whole.sum()), pa.string())
+        if length is None:
+            return pa.array(value[whole])
+        return _binary(data[_inside(value[whole], length[whole], len(data))], length[whole])
+
+    return whole, [column(*f) for f in found]
+
+
+def _as_type(column: pa.Array, kind: str) -> pa.Array:
+    try:
+        return column.cast(ARROW_TYPES[kind])
+    except pa.ArrowInvalid:  # bytes that are no UTF-8
+        return pa.array([b.decode("utf-8", "replace") for b in column.to_pylist()], pa.string())
 
 
 def _promotable(wf: AvroField, rf: AvroField) -> bool:
@@ -164,14 +199,6 @@ def _resolution(reader: AvroRecord, writer: AvroRecord) -> list[tuple[int | None
     return plan
 
 
-def _convert(v, target: str):
-    if target == "string" and isinstance(v, bytes):
-        return v.decode("utf-8", "replace")
-    if target == "bytes" and isinstance(v, str):
-        return v.encode("utf-8")
-    return v
-
-
 def _layout(reader: AvroRecord, writer: AvroRecord | None):
     """How to read a writer's records as the reader's; None if they can't be."""
     try:
@@ -183,47 +210,48 @@ def _layout(reader: AvroRecord, writer: AvroRecord | None):
 def record_reader(reader: AvroRecord, writers: dict[int, AvroRecord | None], framed: bool):
     """A vectorized UDF reading payloads into the reader's fields plus schema_id and error."""
     layouts = {wid: _layout(reader, w) for wid, w in writers.items()}
-    targets = [f.type for f in reader.fields]
-    names = [f.name for f in reader.fields]
-    ddl = ", ".join(f"`{f.name}` {SPARK_TYPES[f.type]}" for f in reader.fields)
-    ddl += ", schema_id int, error string"
-    only = next(iter(layouts.values())) if not framed else None
-
-    def read(values: pd.Series) -> pd.DataFrame:
-        columns = [[] for _ in targets]
-        sids, errors = [], []
-        for b in values:
-            sid, err, rec, layout = None, None, None, only
-            if b is None:
-                err = NULL_VALUE
-            elif framed:
-                if len(b) < 5:
-                    err = TOO_SHORT
-                elif b[0] != 0:
-                    err = BAD_MAGIC
-                else:
-                    sid = int.from_bytes(b[1:5], "big", signed=True)
-                    layout = layouts.get(sid)
-                    if layout is None:
-                        err = UNREADABLE_SCHEMA if sid in layouts else UNKNOWN_SCHEMA
-            if err is None:
-                rec = read_record(b, 5 if framed else 0, layout[0])
-                if rec is None:
-                    err = BAD_RECORD
-            sids.append(sid)
-            errors.append(err)
-            if err is None:
-                for k, (source, default) in enumerate(layout[1]):
-                    v = rec[source] if source is not None else default
-                    columns[k].append(_convert(v, targets[k]))
-            else:
-                for col in columns:
-                    col.append(None)
-        out = {}
-        for name, kind, col in zip(names, targets, columns):
-            out[name] = pd.array(col, dtype="Int64" if kind in ("int", "long") else object)
-        out["schema_id"] = pd.array(sids, dtype="Int32")
-        out["error"] = pd.array(errors, dtype=object)
-        return pd.DataFrame(out)
-
-    return F.pandas_udf(read, ddl)
+    fields = [(f.name, f.type) for f in reader.fields]
+    ddl = ", ".join(f"`{name}` {SPARK_TYPES[kind]}" for name, kind in fields) + ", schema_id int, error string"
+
+    def read(values: pa.Array) -> pa.Array:
+        data, start, end = _bytes_of(values)
+        error = np.full(len(values), None, dtype=object)
+        readable = values.is_valid().to_numpy(zero_copy_only=False)
+        error[~readable] = NULL_VALUE
+        ids = np.zeros(len(values), dtype=np.int32)  # bare payloads have a single writer, number 0
+        if framed:
+            head = data.take(start[:, None] + np.arange(5), mode="clip")
+            ids = np.ascontiguousarray(head[:, 1:]).view(">i4").ravel().astype(np.int32)
+            for label, failed in ((TOO_SHORT, end - start < 5), (BAD_MAGIC, head[:, 0] != 0)):
+                error[readable & failed] = label
+                readable = readable & ~failed
+            start = start + 5
+            error[readable & ~np.isin(ids, list(layouts))] = UNKNOWN_SCHEMA
+
+        places, columns = [], [[] for _ in fields]
+        for wid in layouts.keys() & set(np.unique(ids[readable]).tolist()):
+            rows = np.flatnonzero(readable & (ids == wid))
+            if layouts[wid] is None:
+                error[rows] = UNREADABLE_SCHEMA
+                continue
+            types, plan = layouts[wid]
+            whole, found = _read_records(data, start[rows], end[rows], types)
+            error[rows[~whole]] = BAD_RECORD
+            places.append(rows[whole])
+            for column, (_, kind), (source, default) in zip(columns, fields, plan):
+                column.append(
+                    _as_type(found[source], kind) if source is not None
+                    else pa.repeat(pa.scalar(default, ARROW_TYPES[kind]), len(places[-1]))
+                )
+
+        error = pa.array(error, pa.string())
+        failed = np.flatnonzero(error.is_valid())
+        order = pa.array(np.argsort(np.concatenate([*places, failed])))
+        result = [
+            pa.concat_arrays([*column, pa.nulls(len(failed), ARROW_TYPES[kind])]).take(order)
+            for column, (_, kind) in zip(columns, fields)
+        ]
+        schema_id = pa.array(ids, mask=~readable if framed else np.ones(len(ids), dtype=bool))
+        return pa.StructArray.from_arrays([*result, schema_id, error], [name for name, _ in fields] + ["schema_id", "error"])
+
+    return F.arrow_udf(read, ddl)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions import avro
@@ -24,7 +24,6 @@ ENVELOPE_META = ("key", "topic", "partition", "offset", "timestamp", "timestamp_
 MODES = ("PERMISSIVE", "FAILFAST")
 
 
-
 def _check_mode(mode: str) -> str:
     m = mode.upper()
     if m not in MODES:
@@ -32,12 +31,13 @@ def _check_mode(mode: str) -> str:
     return m
 
 
-def _materialize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    # Pack the decoded row into a one-element array and unpack it again. The
+def _decoded(df: DataFrame, record: Column, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    # Pack the decoded fields into a one-element array and unpack it again. The
     # generator is a boundary the optimizer does not inline across, so later
     # filters and projections read the decoded columns instead of re-running
-    # the decoding chain.
-    return df.select(F.inline(F.array(F.struct(*columns))))
+    # the decoder; those on the other columns still reach the scan.
+    packed = df.select(record.alias("__rec"), *keep)
+    return packed.select(F.inline(F.array(F.struct(*(f"__rec.{f}" for f in fields)))), *keep)
 
 
 def _fail_fast(df: DataFrame, error: str = "error") -> DataFrame:
@@ -81,9 +81,7 @@ def decode_framed_events(
         reader = registry.schemas[reader]
     keep = _keep_columns(df, value, keep)
     read = avro.record_reader(reader, registry.schemas, framed=True)
-    df = df.select(read(F.col(value)).alias("__rec"), *keep)
-    df = df.select(*(f"__rec.{f.name}" for f in reader.fields), "__rec.schema_id", "__rec.error", *keep)
-    df = _materialize(df, df.columns)
+    df = _decoded(df, read(F.col(value)), [*reader.field_names, "schema_id", "error"], keep)
     return _fail_fast(df) if mode == "FAILFAST" else df
 
 
@@ -103,9 +101,7 @@ def decode_bare_events(
     mode = _check_mode(mode)
     keep = _keep_columns(df, value, keep)
     read = avro.record_reader(record, {0: record}, framed=False)
-    df = df.select(read(F.col(value)).alias("__rec"), *keep)
-    df = df.select(*(f"__rec.{f.name}" for f in record.fields), "__rec.error", *keep)
-    df = _materialize(df, df.columns)
+    df = _decoded(df, read(F.col(value)), [*record.field_names, "error"], keep)
     return _fail_fast(df) if mode == "FAILFAST" else df
 
 

@@ -130,3 +130,18 @@ def test_encoding_edge_values_round_trips(spark, registry):
     got = {r.k: r.value for r in encoded.collect()}
     for i, (h, _) in enumerate(RECORDS):
         assert got[i] == _frame(1, h)
+
+
+def test_filters_on_the_envelope_reach_the_scan(spark, small_dir):
+    envelopes = read_table(spark, small_dir, "avro_envelopes")
+    decoded = decode_framed_events(envelopes, read_registry(spark, small_dir), keep=["partition"]).filter("partition = 3")
+    plan = decoded._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(partition,3)" in plan and "timestamp" not in plan
+
+
+def test_damaged_text_is_replaced(spark, registry):
+    # A made-up record whose name is one byte that no UTF-8 text holds.
+    rows = [(0, bytes.fromhex("0202ff0000")), (1, bytes.fromhex(RECORDS[1][0]))]
+    df = spark.createDataFrame(rows, "offset long, value binary").coalesce(1)
+    got = {r.offset: r.name for r in decode_bare_events(df, registry.schemas[1], keep=["offset"]).collect()}
+    assert got == {0: "�", 1: "Zoë"}
