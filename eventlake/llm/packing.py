@@ -26,6 +26,8 @@ from eventlake.llm.staging import stage
 from eventlake.llm.tokens import ByteEncoder
 
 BYTE_BPE = "$TOKENIZER_DIR/byte_bpe_50k.json"
+# Pieces are handed on whenever documents of about so many tokens are cut.
+FRAME_TOKENS = 1 << 20
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -133,7 +135,7 @@ def pack(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for queue, docs in batch.groupby("queue"):
+            for (queue, _), docs in batch.groupby(["queue", batch["n_tokens"].cumsum() // FRAME_TOKENS]):
                 n = docs["n_tokens"].to_numpy()
                 doc, first, length, at = robin.pieces(queue, docs["start"].to_numpy(), n, size)
                 ids = docs["ids"].tolist()
