@@ -31,8 +31,9 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans par sur pas au plus".split(),
 }
 VOCABULARY = sorted({w for words in COMMON_WORDS.values() for w in words})
-# Regular-expression classes that split all characters but white space.
-CHARACTER_CLASSES = ("a-z", r"\p{L}&&[^A-Za-z]", "A-Z", "0-9", r"\p{P}\p{S}")
+# Regular-expression classes that, after lower-case vowels and consonants, split all characters but white space.
+OTHER_CLASSES = (r"\p{L}&&[^A-Za-z]", "A-Z", "0-9", r"\p{P}\p{S}")
+N_CLASSES = 2 + len(OTHER_CLASSES)
 
 _GAP = "[ \t-\r]+"
 
@@ -87,16 +88,20 @@ def measure(documents: DataFrame) -> DataFrame:
     """Counts that the rules rest on, one row per document; a null text is empty, other columns are dropped."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     split = documents.select("doc_id", text.alias("text")).select(
-        "doc_id", "text", F.array_remove(F.split("text", _GAP), "").alias("words")
-    )
+        "doc_id", "text", F.array_remove(F.split("text", _GAP), "").alias("words"),
+        _count_characters(F.col("text"), "aeiou").alias("vowels"),
+        # Most of a text is lower case, so the other classes are counted in the little that remains.
+        F.regexp_replace("text", "[a-z \t-\r]+", "").alias("rest"),
+    ).withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
+    consonants = F.col("word_chars") - F.length("rest") - F.col("vowels")
     return split.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        _count_characters(F.col("text"), "#*$%&|<>").alias("n_symbols"),
+        "word_chars",
+        _count_characters(F.col("rest"), "#*$%&|<>").alias("n_symbols"),
         _duplicate_lines(F.col("text")).alias("n_dup_lines"),
         _repeated_words(F.col("words")).alias("n_repeat_words"),
-        F.array(*(_count_characters(F.col("text"), c) for c in CHARACTER_CLASSES)).alias("characters"),
+        F.array("vowels", consonants, *(_count_characters(F.col("rest"), c) for c in OTHER_CLASSES)).alias("characters"),
         _common_word_counts(F.col("text")).alias("common_words"),
     )
 
@@ -130,7 +135,7 @@ def _references(measured: DataFrame) -> dict[str, tuple[list[float], list[float]
     language = F.element_at(F.array(*map(F.lit, COMMON_WORDS)), most.cast("int"))
     judged = measured.filter((_total(F.col("characters")) >= MIN_CHARACTERS) & (_total(F.col("common_words")) >= MIN_COMMON_WORDS))
     sums = judged.groupBy(language.alias("language")).agg(
-        F.array(*(F.sum(F.col("characters")[k]) for k in range(len(CHARACTER_CLASSES)))).alias("characters"),
+        F.array(*(F.sum(F.col("characters")[k]) for k in range(N_CLASSES))).alias("characters"),
         F.array(*(F.sum(F.col("common_words")[k]) for k in range(len(VOCABULARY)))).alias("words"),
     )
 

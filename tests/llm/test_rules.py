@@ -92,6 +92,15 @@ def test_quality(spark):
     assert all(rows[k]["kept"] for k in range(6, 26) if not rows[k]["base_failed"])
 
 
+def test_quality_of_consonant_runs(spark):
+    choose = random.Random(3)
+    english = [" ".join(choose.choices("the of and to in cat sat green mat is that for".split(), k=120)) for _ in range(20)]
+    # Made up for the test: lower-case text without a vowel.
+    gibberish = " ".join("".join(choose.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(100))
+    row = judge(documents(spark, [gibberish, *english])).filter("doc_id = 0").first()
+    assert not row["base_failed"] and row["character_distance"] > 0.28 and not row["kept"]
+
+
 def test_urls(spark):
     urls = {
         "http://a.Example.NET/en/1?x": ("a.example.net", "/en/1", "example.net/en/", "allow"),
