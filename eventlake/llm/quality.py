@@ -1,13 +1,14 @@
 """Quality rules for documents, as column expressions.
 
 Beside plain counts, a document is compared with what its language usually
-looks like: the shares of its character classes, and of the most common words,
-by Jensen-Shannon distance. Text of symbols, lists of keywords or shouting
+looks like: the shares of its character classes, and of the most common words
+and all others, by Jensen-Shannon distance. Text of symbols, lists of keywords or shouting
 lies far from every language.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Shorter texts are too small a sample of their language to be judged.
 MIN_CHARACTERS = 200
-MIN_COMMON_WORDS = 20
 MAX_CHARACTER_DISTANCE = 0.28
-MAX_WORD_DISTANCE = 0.75
+MAX_WORD_DISTANCE = 0.22
 
 # The most common words of each language.
 COMMON_WORDS = {
@@ -78,10 +78,16 @@ def _repeated_words(words: Column) -> Column:
     return _let(windows, repeated).cast("long")
 
 
-def _common_word_counts(text: Column) -> Column:
-    """How often the text holds each word of the vocabulary."""
-    found = F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda word: word.isin(VOCABULARY))
-    return _let(found, lambda all_: F.array(*(F.size(all_) - F.size(F.array_remove(all_, w)) for w in VOCABULARY)))
+def _word_counts(text: Column) -> Column:
+    """How often the text holds each word of the vocabulary, and last, how many other words."""
+
+    def count(words: Column) -> Column:
+        found = F.filter(words, lambda word: word.isin(VOCABULARY))
+        return _let(found, lambda common: F.array(
+            *(F.size(common) - F.size(F.array_remove(common, w)) for w in VOCABULARY), F.size(words) - F.size(common)
+        ))
+
+    return _let(F.array_remove(F.split(F.lower(text), r"[^\p{L}]+"), ""), count)
 
 
 def measure(documents: DataFrame) -> DataFrame:
@@ -102,7 +108,7 @@ def measure(documents: DataFrame) -> DataFrame:
         _duplicate_lines(F.col("text")).alias("n_dup_lines"),
         _repeated_words(F.col("words")).alias("n_repeat_words"),
         F.array("vowels", consonants, *(_count_characters(F.col("rest"), c) for c in OTHER_CLASSES)).alias("characters"),
-        _common_word_counts(F.col("text")).alias("common_words"),
+        _word_counts(F.col("text")).alias("word_counts"),
     )
 
 
@@ -125,18 +131,20 @@ def _distance(counts: Column, reference: list[float]) -> Column:
 
 
 def _references(measured: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Each language's usual shares of character classes and common words, over all documents that can be judged.
+    """Each language's usual shares of character classes and words, over all documents that can be judged.
 
-    A document counts for the language whose common words it holds most often.
+    A document counts for the language whose common words it holds most often, and for none without such words.
     """
-    hits = [F.aggregate(F.array(*(F.col("common_words")[VOCABULARY.index(w)] for w in words)), F.lit(0), lambda a, b: a + b)
+    hits = [F.aggregate(F.array(*(F.col("word_counts")[VOCABULARY.index(w)] for w in words)), F.lit(0), lambda a, b: a + b)
             for words in COMMON_WORDS.values()]
     most = F.array_position(F.array(*hits), F.array_max(F.array(*hits)))
     language = F.element_at(F.array(*map(F.lit, COMMON_WORDS)), most.cast("int"))
-    judged = measured.filter((_total(F.col("characters")) >= MIN_CHARACTERS) & (_total(F.col("common_words")) >= MIN_COMMON_WORDS))
+    judged = measured.filter(
+        (_total(F.col("characters")) >= MIN_CHARACTERS) & (F.col("n_words") >= MIN_WORDS) & (F.array_max(F.array(*hits)) > 0)
+    )
     sums = judged.groupBy(language.alias("language")).agg(
         F.array(*(F.sum(F.col("characters")[k]) for k in range(N_CLASSES))).alias("characters"),
-        F.array(*(F.sum(F.col("common_words")[k]) for k in range(len(VOCABULARY)))).alias("words"),
+        F.array(*(F.sum(F.col("word_counts")[k]) for k in range(len(VOCABULARY) + 1))).alias("words"),
     )
 
     def shares(counts: list[int]) -> list[float]:
@@ -150,22 +158,28 @@ def judge(documents: DataFrame) -> DataFrame:
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated
     windows. ``character_distance`` and ``word_distance``: to the nearest
-    language, null where the text is too short to tell. ``kept``: neither
-    failed nor far from every language. One row per input row, in no order.
+    language, null where the text is too short to tell; that of words is less
+    what chance adds in a text of this length. ``kept``: neither failed nor far
+    from every language. One row per input row, in no order.
     """
     measured = stage(measure(documents), "quality-measures")
     references = _references(measured)
 
-    def nearest(column: str, at: int, least: int) -> Column:
+    def nearest(column: str, at: int, enough: Column) -> Column:
         distances = [_distance(F.col(column), r[at]) for r in references.values()]
-        return F.when(_total(F.col(column)) >= least, F.array_min(F.array(*distances)) if distances else F.lit(None))
+        return F.when(enough, F.array_min(F.array(*distances)) if distances else F.lit(None)).cast("double")
+
+    n_characters, n_counted = _total(F.col("characters")), _total(F.col("word_counts"))
+    by_words = nearest("word_counts", 1, (F.col("n_words") >= MIN_WORDS) & (n_counted > 0))
+    # The squared distance of a random sample from its own source is about this on average.
+    chance = max(map(len, COMMON_WORDS.values())) / (8 * math.log(2)) / n_counted
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     judged = measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
-        nearest("characters", 0, MIN_CHARACTERS).cast("double").alias("character_distance"),
-        nearest("common_words", 1, MIN_COMMON_WORDS).cast("double").alias("word_distance"),
+        nearest("characters", 0, n_characters >= MIN_CHARACTERS).alias("character_distance"),
+        _let(by_words, lambda d: F.when(d.isNotNull(), F.sqrt(F.greatest(d * d - chance, F.lit(0.0))))).alias("word_distance"),
     )
     far = (F.col("character_distance") > MAX_CHARACTER_DISTANCE) | (F.col("word_distance") > MAX_WORD_DISTANCE)
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))

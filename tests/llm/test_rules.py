@@ -92,13 +92,17 @@ def test_quality(spark):
     assert all(rows[k]["kept"] for k in range(6, 26) if not rows[k]["base_failed"])
 
 
-def test_quality_of_consonant_runs(spark):
+def test_quality_of_unnatural_text(spark):
     choose = random.Random(3)
     english = [" ".join(choose.choices("the of and to in cat sat green mat is that for".split(), k=120)) for _ in range(20)]
     # Made up for the test: lower-case text without a vowel.
     gibberish = " ".join("".join(choose.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(100))
-    row = judge(documents(spark, [gibberish, *english])).filter("doc_id = 0").first()
-    assert not row["base_failed"] and row["character_distance"] > 0.28 and not row["kept"]
+    # A long list of keywords, with few common words among them.
+    keywords = " | ".join(["the", "of"] + ["".join(choose.choices("green mat cat sat".split(), k=3)) for _ in range(300)])
+    rows = {r["doc_id"]: r for r in judge(documents(spark, [gibberish, keywords, *english])).collect()}
+    assert not rows[0]["base_failed"] and rows[0]["character_distance"] > 0.28 and not rows[0]["kept"]
+    assert not rows[1]["base_failed"] and rows[1]["word_distance"] > 0.22 and not rows[1]["kept"]
+    assert all(rows[k]["kept"] for k in range(2, 22) if not rows[k]["base_failed"])
 
 
 def test_urls(spark):
