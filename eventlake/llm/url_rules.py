@@ -37,10 +37,36 @@ DOMAIN_RULES = (
     DomainRule(BLOCK, "example.com", "/de/"),
     DomainRule(ALLOW, "org", "/fr/"),
 )
+# Words that tell an unwanted site by its host name. Those with an innocent meaning too stand only with a second word.
+UNWANTED_HOSTS = {
+    "gambling": (
+        "casino casinos kasino poker roulette blackjack baccarat jackpot jackpots bet bets betting gamble gambling "
+        "bookmaker bookmakers sportsbook sportsbet freespins free-spins free-slots online-slots slot-machine slot-machines"
+    ),
+    "adult": (
+        "porn porno pornos xxx hentai milf nude nudes escort escorts camgirl camgirls sexcam sexcams sexchat "
+        "adult-video adult-videos adult-chat adult-cams adult-dating sex-video sex-videos sex-chat sex-cams live-sex free-sex"
+    ),
+    "advertising": (
+        "ad ads adserver adservers adservice adserving adclick adclicks adtrack adtracker adtracking adnetwork adnetworks "
+        "doubleclick popads popunder popunders clickbait click-track click-tracker banner-exchange"
+    ),
+    "pills": (
+        "pill pills viagra cialis levitra sildenafil tadalafil xanax tramadol oxycontin phentermine "
+        "cheap-meds online-meds buy-meds cheap-pharmacy cheap-drugs"
+    ),
+}
+
+
+def host_rule(words: str) -> PatternRule:
+    """Blocks hosts that hold the hyphenated ``words`` in a row, each as a whole token."""
+    tokens = tuple(words.split("-"))
+    return PatternRule(rf"(?i)^[^/?#]*://([^/?#]*[^a-z0-9/?#])?{'[.-]'.join(tokens)}([^a-z0-9]|$)", tokens)
+
+
 PATTERN_RULES = (
-    PatternRule(r"(?i)://([^/?#]*[.-])?cheap-pills\.", ("cheap", "pills")),
-    PatternRule(r"(?i)://([^/?#]*[.-])?spam-farm\.", ("spam", "farm")),
-    PatternRule(r"(?i)://([^/?#]*[.-])?online-casino[.-]", ("online", "casino")),
+    *(host_rule(words) for kind in UNWANTED_HOSTS.values() for words in kind.split()),
+    host_rule("spam-farm"),
     PatternRule(r"(?i)://[^?#]*/wp-login\.php([?#]|$)", ("wp", "login", "php")),
     PatternRule(r"(?i)[?&]add-to-cart=\d", ("add", "to", "cart")),
     PatternRule(r"(?i)[?&]action=logout(&|#|$)", ("action", "logout")),

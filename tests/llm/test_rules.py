@@ -121,6 +121,22 @@ def test_urls(spark):
     assert {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in rows} == urls
 
 
+def test_unwanted_kinds_of_sites(spark):
+    urls = {
+        "https://lucky-Poker.example.org/en/1": "block",
+        "http://www.casino-royal.example.com": "block",
+        "http://betting.example.org:8080/": "block",
+        "http://ads.shop.example.com/x": "block",
+        "http://adult-videos.example.org/": "block",
+        "http://buy.pills.example.org?x=1": "block",
+        "http://adult-education.example.org/": "allow",
+        "http://news.example.org/casino-fire?from=http://casino.example.org": "allow",
+        "http://pillsbury.example.org/ads": "allow",
+    }
+    rows = judge_urls(spark.createDataFrame([*enumerate(urls)], "page_id long, url string")).collect()
+    assert {r["url"]: r["verdict"] for r in rows} == urls
+
+
 def test_languages_on_held_out_texts(spark):
     choose = random.Random(2)
     parts = {"en": "the tion ing and ous wh", "de": "der ung sch ein keit zu", "es": "ción que los ado mente y"}
