@@ -1,9 +1,11 @@
 """Language identification by nearest centroid.
 
 A text is a TF-IDF vector of its letter n-grams, hashed to a fixed number of
-dimensions and scaled to length one. Each language has several centroids, so
+dimensions, centred and scaled to length one: a text that shares nothing with a
+language has a cosine near 0, however many dimensions it fills. Each language has several centroids, so
 that styles within a language do not blur into one; a text gets the language
-of the centroid with the highest cosine, or is rejected if even that is too far.
+of the centroid with the highest cosine, or is rejected if even that is too far
+for a text of its length.
 """
 
 from __future__ import annotations
@@ -21,8 +23,10 @@ DIMENSIONS = 2048
 CENTROIDS = 4
 # Labelled rows of each language that the classifier is fitted on.
 SAMPLE_ROWS = 1000
-# A text is rejected if it is further from its centroid than this share of the nearness of nearly all learned texts.
+# A text is rejected if its cosine is below this share of what nearly all learned texts of its length reach.
 REJECT_BELOW = 0.5
+# Learned texts are cut to these numbers of bytes to see what cosine a text of that length reaches.
+CUTS = (4, 16, 64, 256, 1024, 4096)
 UNDETERMINED = "und"
 
 _BREAKS = re.compile(r"[\W\d_]+")
@@ -46,7 +50,7 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
 
 @dataclass
 class LanguageModel:
-    """Inverse document frequencies, and the centroids with their languages and reach."""
+    """Inverse document frequencies, and the centroids with their languages and least cosines at each of ``CUTS``."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -61,16 +65,33 @@ class LanguageModel:
         cosines = self.centroids @ _unit(counts, self.idf)
         best = int(np.argmax(cosines))
         score = float(np.clip(cosines[best], 0, 1))
-        return self.languages[best], score, score < self.reach[best]
+        # A byte starts four n-grams.
+        least = np.interp(np.log(counts.sum() / 4), np.log(CUTS), self.reach[best])
+        return self.languages[best], score, bool(score < least)
 
 
 def _unit(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     vector = np.log1p(counts) * idf
+    vector -= vector.mean()
     return vector / max(np.linalg.norm(vector), 1e-12)
 
 
-def _cluster(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means from the vectors furthest apart: centroids, and the cosine that 99% of members reach."""
+def _cuts(text: str | None) -> Iterator[tuple[int, np.ndarray]]:
+    """N-gram counts of a text (as cut 0) and of its beginnings of ``CUTS`` bytes."""
+    whole = ngram_counts(text)
+    if whole is None:
+        return
+    yield 0, whole
+    start = text[: CUTS[-1]].encode()
+    for cut in CUTS:
+        if len(start) >= cut:
+            counts = ngram_counts(start[:cut].decode(errors="ignore"))
+            if counts is not None:
+                yield cut, counts
+
+
+def _cluster(vectors: np.ndarray, k: int) -> np.ndarray:
+    """Centroids by spherical k-means from the vectors furthest apart."""
     chosen = [vectors.mean(axis=0)]
     for _ in range(min(k, len(vectors)) - 1):
         chosen.append(vectors[np.argmin(np.max(vectors @ np.array(chosen).T, axis=1))])
@@ -79,9 +100,7 @@ def _cluster(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
         nearest = np.argmax(vectors @ centroids.T, axis=1)
         centroids = np.array([vectors[nearest == c].mean(axis=0) for c in np.unique(nearest)])
-    centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
-    cosines = np.max(vectors @ centroids.T, axis=1)
-    return centroids, np.full(len(centroids), np.quantile(cosines, 0.01))
+    return centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
 
 
 def fit_languages(
@@ -102,11 +121,13 @@ def fit_languages(
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = batch["text"].map(ngram_counts, na_action=None)
-            found = counts.notna()
-            yield pd.DataFrame({"lang": batch["lang"][found], "counts": counts[found].map(lambda c: c.astype("<f4").tobytes())})
+            found = [
+                (lang, cut, counts.astype("<f4").tobytes())
+                for lang, text in zip(batch["lang"], batch["text"]) for cut, counts in _cuts(text)
+            ]
+            yield pd.DataFrame(found, columns=["lang", "cut", "counts"])
 
-    counted = sample.mapInPandas(vectors, "lang string, counts binary").persist()
+    counted = sample.mapInPandas(vectors, "lang string, cut int, counts binary").persist()
 
     def document_frequency(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, n = np.zeros(DIMENSIONS), 0
@@ -115,23 +136,33 @@ def fit_languages(
             n += len(batch)
         yield pd.DataFrame({"df": [total.tobytes()], "n": [n]})
 
-    parts = counted.coalesce(8).mapInPandas(document_frequency, "df binary, n long").collect()  # one vector from each task
+    parts = counted.filter("cut = 0").coalesce(8).mapInPandas(document_frequency, "df binary, n long").collect()  # one vector from each task
     frequency = sum((np.frombuffer(r["df"]) for r in parts), np.zeros(DIMENSIONS))
     idf = np.log((1 + sum(r["n"] for r in parts)) / (1 + frequency)) + 1
 
     def cluster(rows: pd.DataFrame) -> pd.DataFrame:
-        units = np.array([_unit(np.frombuffer(c, "<f4"), idf) for c in rows["counts"]])
-        found, reach = _cluster(units, centroids)
-        return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": [c.tobytes() for c in found], "reach": reach})
-
-    learned = counted.groupBy("lang").applyInPandas(cluster, "lang string, centroid binary, reach double")
+        def units(cut: int) -> np.ndarray:
+            counts = rows["counts"][rows["cut"] == cut]
+            return np.array([_unit(np.frombuffer(c, "<f4"), idf) for c in counts]).reshape(-1, DIMENSIONS)
+
+        found = _cluster(units(0), centroids)
+        reach = [0.0]
+        for cut in CUTS:
+            cosines = np.max(units(cut) @ found.T, axis=1)
+            # Where no learned text is as long, the last length holds.
+            reach.append(float(np.quantile(cosines, 0.05)) if len(cosines) else reach[-1])
+        return pd.DataFrame({
+            "lang": rows["lang"].iloc[0], "centroid": [c.tobytes() for c in found], "reach": [reach[1:]] * len(found)
+        })
+
+    learned = counted.groupBy("lang").applyInPandas(cluster, "lang string, centroid binary, reach array<double>")
     learned = learned.orderBy("lang", "centroid").collect()  # a few for each language
     counted.unpersist()
     return LanguageModel(
         idf,
         np.array([np.frombuffer(r["centroid"]) for r in learned]).reshape(-1, DIMENSIONS),
         [r["lang"] for r in learned],
-        np.array([r["reach"] for r in learned]) * reject_below,
+        np.array([r["reach"] for r in learned]).reshape(-1, len(CUTS)) * reject_below,
     )
 
 

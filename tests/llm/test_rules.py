@@ -147,6 +147,11 @@ def test_languages_on_held_out_texts(spark):
     assert all(r["prediction"]["lang"] == r["lang"] and not r["prediction"]["rejected"] for r in rows)
     assert model.predict(None) == model.predict("123 !?") == ("und", 0.0, True)
     assert model.predict("жжж ььь ъъъ " * 9)[2]
+    # Long texts of made-up words in scripts and spellings that were not learned, and single clean words.
+    for letters in ("абвгдежзиклмнопрстуфхцчшы", "αβγδεζηθικλμνξοπρστυφχψω", "aäkkiijlmnoöppttuuvyy"):
+        for n in (40, 1000, 5000):
+            assert model.predict(" ".join("".join(choose.choices(letters, k=7)) for _ in range(n)))[2], (letters, n)
+    assert not any(model.predict(word)[2] for word in ("thetion", "The", "derung", "quelos"))
     assert fit_languages(docs.limit(0)).predict("the")[0] == "und"
 
 
