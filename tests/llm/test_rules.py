@@ -164,7 +164,15 @@ def test_benchmark_leaks(spark):
         "If Anna buys 7 apples for 2 euros each, how many euros does Bob pay in total to the old shop?",
     ]
     docs = documents(spark, texts)
-    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, items).collect()} >= {(0, 7), (5, 7)}
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, items).collect()} == {(0, 7), (1, 7), (5, 7)}
     left = drop_leaks(docs, items)
-    assert {r["doc_id"] for r in left.collect()} - {1} == {2, 3, 4, 6}
+    assert {r["doc_id"] for r in left.collect()} == {2, 3, 4, 6}
     assert left.columns == docs.columns
+
+
+def test_benchmark_leaks_with_names_anywhere(spark):
+    question = "{0} has 12 apples. {0} gives 3 apples to {1}. How many apples does {0} have left?"
+    items = spark.createDataFrame([(7, question.format("Tom", "Mary"))], "item_id long, text string")
+    other = question.format("Anna", "Bob")
+    docs = documents(spark, [other, other.upper(), other.lower(), "Anna has 12 pears. How many pears are left to Bob?"])
+    assert {r["doc_id"] for r in find_leaks(docs, items).collect()} == {0, 1, 2}
