@@ -137,7 +137,8 @@ def _meet(rows: DataFrame, anchors: DataFrame, blocks: tuple[int, int], search:
         return pd.DataFrame(list(found), columns=names)
 
     def dealt(side: DataFrame, own: str, other: str, n_own: int, n_other: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).alias(own)
+        # Both sides' keys need the same type to meet.
+        block = F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int").alias(own)
         return side.select("*", block, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
 
     n_rows, n_anchors = blocks

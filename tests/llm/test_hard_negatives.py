@@ -42,6 +42,8 @@ def vectors(n, seed, size=20):
 def test_equals_comparing_all(spark, monkeypatch, blocks):
     monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", blocks[0])
     monkeypatch.setattr(hard_negatives, "BLOCK_ANCHORS", blocks[1])
+    # Small tables too are dealt out to several tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = vectors(300, 1)
     # Many copies of one vector under one label, and some odd rows.
     rows += [(300 + k, 1 + k % 7 // 6, rows[10][2]) for k in range(150)]
@@ -49,7 +51,10 @@ def test_equals_comparing_all(spark, monkeypatch, blocks):
         (450, None, rows[0][2]), (460, 2, None), (470, 2, [0.1, None]), (480, 2, [float("nan")] * 20),
         (490, 2, [float("inf")] * 20), (500, 2, []), (510, 3, [0.5, 0.5]), (520, 1, [0.0] * 20), (None, 1, rows[0][2]),
     ]
-    got = [tuple(r) for r in mine_hard_negatives(table(spark, rows), F.col("vec_id") % 10 == 0).collect()]
+    try:
+        got = [tuple(r) for r in mine_hard_negatives(table(spark, rows), F.col("vec_id") % 10 == 0).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(got) == len(set(got)) > 100
     assert set(got) == mined_by_comparing_all(rows, 10)
 
