@@ -9,6 +9,7 @@ from eventlake.llm.credentials import BASE_RULES, find_secrets
 from eventlake.llm.decontamination import find_leaks
 from eventlake.llm.language import fit_languages, identify_languages
 from eventlake.llm.packing import pack
+from eventlake.llm.page_text import extract_text
 from eventlake.llm.personal_data import KINDS, personal_data
 from eventlake.llm.quality import judge
 from eventlake.llm.repeats import remove_repeats
@@ -99,3 +100,9 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a benchmark text, and which."""
     leaks = find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return leaks.drop("text_hash")
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text, and its length in characters."""
+    extracted = extract_text(_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
