@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The function below runs on executors, which need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Depth and lengths have no limit, so a member of any size can stand beside the fields.
+STRICT = {
+    "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+    "maxNestingDepth": "2147483647", "maxNumLen": "2147483647",
+}
+
+# A string, or a number outside of strings.
+_TOKEN = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9][0-9.eE+-]*+)'
+# A number that Spark doesn't return as it is written: 1.50, 1e5 or -0.
+_REWRITTEN = r":[ \t\n\r]*(?:-?[0-9]+[.eE]|-0)"
+# No valid JSON text holds this character as it is.
+_MARK = "\u0001"
 
-STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+def _member(text: Column, fields: str) -> Column:
+    return F.from_json(F.concat(F.lit('{"d":'), text, F.lit("}")), f"d struct<{fields}>", STRICT)["d"]
 
 
 def json_object(text: Column, fields: str) -> Column:
@@ -23,28 +30,16 @@ def json_object(text: Column, fields: str) -> Column:
     both as a member of an object and as the only element of an array; what
     follows a first value breaks one of them.
     """
-    member = F.from_json(F.concat(F.lit('{"d":'), text, F.lit("}")), f"d struct<{fields}>", STRICT)["d"]
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
-    return F.when(text.rlike(r"\A[ \t\n\r]*\{") & (F.size(alone) == 1), member)
-
-
-class _Written(str):
-    """A number as it stands in the text."""
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<d: string>>", STRICT)
+    return F.when(text.rlike(r"\A[ \t\n\r]*\{") & (F.size(alone) == 1), _member(text, fields))
 
 
 def written_numbers(text: Column, names: list[str]) -> Column:
-    """For each name, the written text of a member that is a number with a fraction or an exponent, else null."""
-
-    def read(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for t in texts:
-            try:
-                members = json.loads(t, parse_float=_Written) if t is not None else {}
-            except ValueError:
-                members = {}
-            members = members if isinstance(members, dict) else {}
-            rows.append([str(v) if isinstance(v := members.get(n), _Written) else None for n in names])
-        return pd.DataFrame(rows, columns=names, dtype=object)
-
-    has_any = text.rlike(r":[ \t\n\r]*-?[0-9]+[.eE]")
-    return F.pandas_udf(read, ", ".join(f"{n} string" for n in names))(F.when(has_any, text))
+    """A struct of the named members of a JSON object, numbers as they stand in the text.
+
+    Null where no number would be changed by reading it. Every number is put in
+    quotes first; so check that the text is valid before.
+    """
+    marked = F.regexp_replace(text, _TOKEN, f"$1{_MARK}$2{_MARK}")
+    quoted = F.replace(F.replace(marked, F.lit(_MARK * 2), F.lit("")), F.lit(_MARK), F.lit('"'))
+    return F.when(text.rlike(_REWRITTEN), _member(quoted, ", ".join(f"{n} string" for n in names)))

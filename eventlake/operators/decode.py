@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions import avro
 from eventlake.functions.json import json_object, written_numbers
+from eventlake.functions.text import utf8_text
 from eventlake.schemas import JSON_EVENT
 from eventlake.sources.registry import AvroRecord, Registry
 
@@ -123,19 +124,24 @@ def resolve_event_versions(
 def decode_json_events(df: DataFrame, value: str = "value", keep: Iterable[str] | None = None) -> DataFrame:
     """Decode UTF-8 JSON payloads against the fixed four-field event schema.
 
-    Permissive: a payload that is not one JSON object gives four nulls; a key
+    Permissive: a payload that is not one JSON object gives four nulls; each
+    invalid byte sequence in it reads as U+FFFD; a key
     must match a field name exactly; a JSON number read into a text field keeps
     its written text; a string never becomes an ``id``.
     """
     keep = _keep_columns(df, value, keep)
-    text = F.col(value).cast("string")
+    text = utf8_text(F.col(value))
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in JSON_EVENT)
     texts = [f.name for f in JSON_EVENT if f.dataType.simpleString() == "string"]
     read = df.select(json_object(text, fields).alias("__data"), written_numbers(text, texts).alias("__written"), *keep)
-    data = F.col("__data")
-    # Spark reads 1.50 into a text field as 1.5.
-    exact = (F.when(data.isNotNull(), F.coalesce(F.col("__written")[n], data[n])) if n in texts else data[n] for n in JSON_EVENT.names)
-    return read.select(*(c.alias(n) for c, n in zip(exact, JSON_EVENT.names)), *keep)
+    data, written = F.col("__data"), F.col("__written")
+
+    def exact(name: str) -> Column:
+        # Spark reads 1.50 into a text field as 1.5.
+        is_number = data[name].isNotNull() & written[name].rlike(r"\A-?[0-9]")
+        return F.when(is_number, written[name]).otherwise(data[name])
+
+    return read.select(*((exact(n) if n in texts else data[n]).alias(n) for n in JSON_EVENT.names), *keep)
 
 
 DECODERS = ("json", "avro", "avro-bare")

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.decode import decode_json_events
 from eventlake.operators.quarantine import quarantine_rows
+from eventlake.plans import events
 from eventlake.sources.tables import read_table
 from eventlake.streaming.ingest import lake_rows, parsed_events
 
@@ -34,11 +35,20 @@ CASES = [
     ("{'id':22,'email':'o@x.io'}", (None, None, None, None), False),
     ('{"id":23,"email":1.50,"name":1e5}', (23, "1e5", "1.50", None), True),
     ('{"id":24,"email":"1.50","name":"x: 1.5"}', (24, "x: 1.5", "1.50", None), True),
+    ('{"id":-0,"email":-0,"name":"12 \\"-0\\" : -0","created_at":-0.0}', (0, '12 "-0" : -0', "-0", "-0.0"), True),
+    ('{"id":26,"email":01}', (None, None, None, None), False),
+    ('{"id":27,"email":' + "9" * 5000 + '.0}', (27, None, "9" * 5000 + ".0", None), True),
+    ('{"deep":' + "[" * 200_000 + "]" * 200_000 + ',"id":28,"email":2.50}', (28, None, "2.50", None), True),
+    ('{"deep":' + "[" * 200_000 + ',"id":29,"email":2.50}', (None, None, None, None), False),
+    ('{"many":[' + '"a\\n",1.5,' * 50_000 + '0],"id":30,"email":3.50}', (30, None, "3.50", None), True),
+    # A byte that is no UTF-8, written as a surrogate.
+    ('{"id":31,"name":"J\udcff","email":4.50}', (31, "J\ufffd", "4.50", None), True),
+    ('{"id":32,"email":"\udcff@x.io"}', (32, None, "\ufffd@x.io", None), True),
 ]
 
 
 def _frame(spark):
-    rows = [(None if p is None else p.encode("utf-8"), i) for i, (p, _, _) in enumerate(CASES)]
+    rows = [(None if p is None else p.encode("utf-8", "surrogateescape"), i) for i, (p, _, _) in enumerate(CASES)]
     return spark.createDataFrame(rows, "value binary, offset long").withColumns(
         {"partition": F.lit(0), "timestamp": F.current_timestamp()})
 
@@ -61,6 +71,16 @@ def test_lake_keeps_rows_with_an_email_and_quarantine_takes_the_rest(spark):
     assert quarantined[10].raw_value is None
 
 
+def test_json_jobs_survive_every_payload(spark, tmp_path):
+    schemas = {"topic": F.lit("user-events-json"), "key": F.lit(b""), "timestamp_type": F.lit(0)}
+    rows = _frame(spark).withColumns({**schemas, "partition": F.lit(0)})
+    rows.select("key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type").write.parquet(
+        str(tmp_path / "json_envelopes.parquet"))
+    lake = events.ingest_json_events(spark, str(tmp_path))
+    assert {r.offset: r.email for r in lake.collect()} == {i: c[1][2] for i, c in enumerate(CASES) if c[2]}
+    assert events.quarantine_json_events(spark, str(tmp_path)).count() == sum(not c[2] for c in CASES)
+
+
 def _expected_json(value):
     """The decoding rule, stated with Python's JSON parser."""
     try:
