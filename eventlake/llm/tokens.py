@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 
@@ -23,6 +24,34 @@ PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# Texts of so many characters together are split and encoded at a time.
+SLICE_CHARS = 1 << 20
+
+
+def slices(texts: Sequence[str | None]) -> Iterator[list[str]]:
+    """The texts in groups of bounded size; a longer text is a group of its own, null an empty text."""
+    group, size = [], 0
+    for text in texts:
+        text = text or ""
+        if group and size + len(text) > SLICE_CHARS:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
+
+
+def load_tokenizer(path: str):
+    """A tokenizer of the ``tokenizers`` library that treats strings of special tokens as text."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.expandvars(path))
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 class WordEncoder:
     """Encodes texts with the ``tokenizers`` library, each distinct word once.
 
@@ -33,22 +62,19 @@ class WordEncoder:
     """
 
     def __init__(self, path: str, cache_size: int = 600_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(os.path.expandvars(path))
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer = load_tokenizer(path)
         self._known: dict[str, bytes] = {}
         self._cache_size = cache_size
 
-    def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
-        split = [PIECE.findall(text or "") for text in texts]
-        if len(self._known) > self._cache_size:
-            self._known.clear()
-        missing = list(set().union(*split).difference(self._known))
-        encoded = self._tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        self._known.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(missing, encoded))
-        return [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
+    def encode_all(self, texts: Sequence[str | None]) -> Iterator[bytes]:
+        for group in slices(texts):
+            split = [PIECE.findall(text) for text in group]
+            if len(self._known) > self._cache_size:
+                self._known.clear()
+            missing = list(set().union(*split).difference(self._known))
+            encoded = self._tokenizer.encode_batch_fast(missing, add_special_tokens=False)
+            self._known.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(missing, encoded))
+            yield from (b"".join(map(self._known.__getitem__, pieces)) for pieces in split)
 
 
 class ByteEncoder:
@@ -69,7 +95,18 @@ class ByteEncoder:
         byte = {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
         ranks = {bytes(map(byte.__getitem__, t)): i for t, i in saved["model"]["vocab"].items() if t not in special}
         self._encoding = tiktoken.Encoding("file", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._path = path
 
     def encode_all(self, texts: Sequence[str | None]) -> list[bytes]:
-        encode = self._encoding.encode_to_numpy
-        return [encode(text or "", disallowed_special=()).astype("<u4").tobytes() for text in texts]
+        return [self._encode(text or "") for text in texts]
+
+    def _encode(self, text: str) -> bytes:
+        try:
+            ids = self._encoding.encode_to_numpy(text, disallowed_special=())
+        except ValueError:  # it can't split very long white space
+            ids = np.array(self._slow.encode(text, add_special_tokens=False).ids)
+        return ids.astype("<u4").tobytes()
+
+    @cached_property
+    def _slow(self):
+        return load_tokenizer(self._path)

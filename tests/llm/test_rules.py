@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 from eventlake.llm.credentials import find_secrets, trigram_query
 from eventlake.llm.decontamination import drop_leaks, find_leaks
@@ -98,7 +99,8 @@ def test_quality_of_unnatural_text(spark):
     # Made up for the test: lower-case text without a vowel.
     gibberish = " ".join("".join(choose.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(100))
     # A long list of keywords, with few common words among them.
-    keywords = " | ".join(["the", "of"] + ["".join(choose.choices("green mat cat sat".split(), k=3)) for _ in range(300)])
+    different = ["".join(parts) for parts in product("green mat cat sat that for in".split(), repeat=3)]
+    keywords = " | ".join(["the", "of", *choose.sample(different, 300)])
     rows = {r["doc_id"]: r for r in judge(documents(spark, [gibberish, keywords, *english])).collect()}
     assert not rows[0]["base_failed"] and rows[0]["character_distance"] > 0.28 and not rows[0]["kept"]
     assert not rows[1]["base_failed"] and rows[1]["word_distance"] > 0.22 and not rows[1]["kept"]

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from eventlake.llm import simple8b
 from eventlake.llm.packing import BYTE_BPE, pack
 from eventlake.llm.token_files import WORD_BPE, read_token_files, write_token_files
-from eventlake.llm.tokens import ByteEncoder, WordEncoder
+from eventlake.llm.tokens import SLICE_CHARS, ByteEncoder, WordEncoder, slices
 
 from .rows import documents
 
@@ -36,6 +36,20 @@ def test_encoders_equal_the_tokenizers_library(encoder, path):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_long_white_space_is_packed(spark):
+    text = "start" + " " * 1_000_000 + "end"
+    pieces = pack(documents(spark, [text, "short"])).toPandas().sort_values("start")
+    ids = np.frombuffer(b"".join(pieces["ids"][pieces["doc_id"] == 0]), "<u4").tolist()
+    assert ids == expected_ids(BYTE_BPE, text, 0)
+
+
+def test_texts_are_encoded_in_bounded_groups():
+    texts = ["x" * 700_000, None, "y" * 700_000, "z" * 3_000_000, "", "w"]
+    groups = list(slices(texts))
+    assert [t or "" for t in texts] == [t for group in groups for t in group]
+    assert all(len(group) == 1 or sum(map(len, group)) <= SLICE_CHARS for group in groups)
+
+
 @pytest.mark.parametrize("n", [0, 1, 127, 128, 129, 3000])
 @pytest.mark.parametrize("below", [1, 2, 50_000, 2**40, 2**64 - 1])
 def test_simple8b_round_trip(n, below):
