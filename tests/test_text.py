@@ -5,25 +5,25 @@ from eventlake.plans import text as plans
 from eventlake.sources.tables import read_table
 from tests import brute_force as bf
 
-# A made-up stop list, lexicon and documents for the test.
-STOP = ["a", "an", "the", "of", "and", "is", "than", "i", "do", "now"]
-LEXICON = [("running", "run"), ("runs", "run"), ("better", "well"), ("walked", "walk"), ("coding", "code"), ("done", "do")]
+# A made-up stop list, lexicon and kitchen notes for the test.
+STOP = ["a", "for", "from", "in", "our", "until", "we", "were", "with"]
+LEXICON = [("loaves", "loaf"), ("baked", "bake"), ("kneaded", "knead"), ("knives", "knife"), ("hotter", "hot"), ("ours", "we")]
 DOCS = [
-    (1, "The running dog walked and runs better", "run dog walk run well"),
-    (2, "Do the coding now!", "code"),
-    (3, "Rain fell, and a better boat is done.", "rain fell well boat"),
-    (4, "well-known café abc123 plain", "plain"),
-    (5, "mail bob@example.com now", "mail bob"),
-    (6, "red,green blue", "red green blue"),
-    (7, "x marks x", "marks"),
-    (8, "work done", "work"),
-    (9, "the of and", ""),
+    (1, "Loaves baked in a hotter oven rise with loaves", "loaf bake hot oven rise loaf"),
+    (2, "We kneaded: dough?", "knead dough"),
+    (3, "Salt, from a jar. Two knives were lost!", "salt jar two knife lost"),
+    (4, "slow-cooked purée 250g butter", "butter"),
+    (5, "orders cook@kitchen.example for soup", "orders cook soup"),
+    (6, "onion;leek[garlic]", "onion leek garlic"),
+    (7, "b sides b", "sides"),
+    (8, "recipe ours", "recipe"),
+    (9, "until we were", ""),
     (10, "", ""),
     (11, None, None),
     (12, "   \t\n", ""),
-    (13, "Don't STOP... it's fine--really (ok)", "stop it fine really ok"),
-    (14, "alpha\u0085 beta\u2028 the\u2029 gamma", "gamma"),
-    (1, "The running dog walked and runs better", "run dog walk run well"),
+    (13, "Mustn't BOIL... that's enough--stir {gently}", "must boil that enough stir gently"),
+    (14, "basil\u0085 thyme\u2028 our\u2029 sage", "sage"),
+    (1, "Loaves baked in a hotter oven rise with loaves", "loaf bake hot oven rise loaf"),
 ]
 
 
@@ -42,7 +42,7 @@ def test_normalize_fixture(spark, tables):
 
 def test_stop_words_go_before_lemmas(spark, tables):
     lemmas = {r.doc_id: r.lemmas for r in ops.lemmatize(*tables).collect()}
-    assert lemmas[8] == ["work", "do"]
+    assert lemmas[8] == ["recipe", "we"]
     assert lemmas[11] is None and lemmas[10] == []
 
 
