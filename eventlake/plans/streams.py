@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake import storage
 from eventlake.schemas import ENVELOPE
+from eventlake.sources.lake import Lake
 from eventlake.sources.registry import read_registry
 from eventlake.sources.tables import stream_table, table_path
+from eventlake.streaming import job
 from eventlake.streaming.consumer import start_consumer
 from eventlake.streaming.fan_out import run_stream_script
 from eventlake.streaming.ingest import drain
@@ -37,3 +40,16 @@ def consume_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     out = f"{run}/consumed"
     drain(start_consumer(source, registry, f"{run}/checkpoint", sink="parquet", path=out, trigger=AVAILABLE_NOW))
     return spark.read.parquet(out)
+
+
+def run_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ingestion command over both topics' archives, each into a lake of its own, and return both lakes."""
+    run = storage.run_folder(spark, "run_stream_job")
+    avro = {"ENVELOPES": table_path(data_dir, AVRO_TOPIC), "SCHEMAS": table_path(data_dir, "event_schemas")}
+    json = {"ENVELOPES": table_path(data_dir, "json_envelopes"), "EVENT_FORMAT": "JSON", "KAFKA_TOPIC": "user-events-json"}
+    lakes = []
+    for fmt, settings in (("avro", avro), ("json", json)):
+        folders = {"LAKE": f"{run}/{fmt}", "CHECKPOINT": f"{run}/{fmt}-checkpoint"}
+        job.main(settings | folders | {"UNTIL": "now"})
+        lakes.append(Lake(spark, folders["LAKE"]).rows().select(F.lit(fmt).alias("format"), "*"))
+    return lakes[0].unionByName(lakes[1], allowMissingColumns=True)
