@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake import storage
 from eventlake.operators import decode, topic
+from eventlake.operators import coverage as archive
 from eventlake.operators.quarantine import quarantine_rows
 from eventlake.schemas import ENVELOPE
 from eventlake.sources.registry import read_registry
@@ -108,3 +109,8 @@ def reconcile_users_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     """New users per UTC day in the lake that the Avro topic fills, and the running total."""
     return topic.daily_signups(ingest_user_events(spark, data_dir))
+
+
+def archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of offsets that the archives of both topics hold, and how many records are missing between them."""
+    return archive.archive_coverage(read_table(spark, data_dir, AVRO_TOPIC).union(read_table(spark, data_dir, JSON_TOPIC)))

@@ -13,6 +13,7 @@ from eventlake.operators.events import (
     encode_json_events as encode_json,
     topic_partition,
 )
+from eventlake.sources.migration import migrate_json_events
 from eventlake.sources.registry import read_registry
 from eventlake.sources.tables import read_table, read_users
 from eventlake.sources.topics import publish_events
@@ -80,3 +81,11 @@ def replay_missing_events(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _framed_user_events(spark, data_dir, missing)
     published = _publish_and_read_back(spark, rows, "replay_missing_events", TOPIC_NAME)
     return published.select("id", "key", "value", "created_at")
+
+
+def migrate_json_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the JSON topic's events as framed Avro, and return what was published."""
+    folder = storage.run_folder(spark, "migrate_json_topic")
+    record = read_registry(spark, data_dir).schemas[FIRST_SCHEMA]
+    migrate_json_events(read_table(spark, data_dir, "json_envelopes"), record, FIRST_SCHEMA, folder)
+    return spark.read.parquet(f"{folder}/published").select("source_partition", "source_offset", "key", "value", "partition")

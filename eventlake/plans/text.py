@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlake import storage
+from eventlake.operators import search
 from eventlake.operators import text as ops
 from eventlake.sources.tables import read_table
 
 CORPUS = "corpus_docs"
 STOP_WORDS = "stop_words"
 LEXICON = "lemma_lexicon"
+SEARCHES = ("Running streams", "Which tickets were reported?", "broken kitchen windows", "the café")
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +55,16 @@ def normalize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Session setting naming a folder with the sentence encoder's files
-# (``model.onnx`` and ``tokenizer.json``), readable by every executor.
-
-
 def keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A keyword search index of the normalized corpus."""
     stop_words, lexicon = (read_table(spark, data_dir, t) for t in (STOP_WORDS, LEXICON))
     return ops.keyword_index(_corpus(spark, data_dir), stop_words, lexicon)
+
+
+def search_corpus(spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES) -> DataFrame:
+    """Store a keyword index of the corpus and return the ten documents that fit each search text best."""
+    path = storage.run_folder(spark, "keyword_index")
+    keyword_index(spark, data_dir).write.parquet(path)
+    index = spark.read.parquet(path)
+    terms = search.search_terms(searches, index, *(read_table(spark, data_dir, t) for t in (STOP_WORDS, LEXICON)))
+    return search.search_corpus(terms, index)

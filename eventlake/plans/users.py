@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import storage
-from eventlake.operators import decode, topic
+from eventlake.operators import accounts, decode, topic
 from eventlake.operators import users as ops
+from eventlake.schemas import REQUESTS as REQUEST_COLUMNS
 from eventlake.sources.registry import Registry, read_registry
 from eventlake.sources.signup_store import SignupStore
-from eventlake.sources.tables import read_table, read_users
+from eventlake.sources.tables import read_table, read_users, stream_table, table_path
+from eventlake.streaming import bursts
 from eventlake.streaming.ingest import drain, ingest_events
 
 USERS = "user_accounts"
@@ -105,3 +107,16 @@ def restore_users(spark: SparkSession, data_dir: str) -> DataFrame:
     store = SignupStore(spark, f"{run}/store")
     store.create(topic.restored_users(first), high_water_mark=first.agg(F.max("id")).first()[0])
     return store.users()
+
+
+def similar_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of stored users whose emails differ by case or one character."""
+    return accounts.similar_accounts(read_users(spark, data_dir, USERS))
+
+
+def signup_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the request log's valid requests, and return the bursts among them."""
+    run = storage.run_folder(spark, "signup_bursts")
+    requests = stream_table(spark, table_path(data_dir, REQUESTS), REQUEST_COLUMNS)
+    drain(bursts.keep_valid_requests(requests, f"{run}/valid", f"{run}/checkpoint", {"availableNow": True}))
+    return bursts.signup_bursts(bursts.read_valid_requests(spark, f"{run}/valid"))
