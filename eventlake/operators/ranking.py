@@ -13,11 +13,20 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 1000
+# Rows that one task sorts without effort.
+BUCKET_ROWS = 250_000
 
 
-def number_rows(df: DataFrame, key: str, start: int, out: str = "id", buckets: int = BUCKETS) -> DataFrame:
-    """Add ``out``: ``start``, ``start+1``, ... in ascending order of the unique column ``key``."""
+def number_rows(df: DataFrame, key: str, start: int, out: str = "id", buckets: int | None = None) -> DataFrame:
+    """Add ``out``: ``start``, ``start+1``, ... in ascending order of the unique column ``key``.
+
+    By default there are as many buckets as the rows need, which are counted
+    first; rows that fit into one are ranked at once.
+    """
+    buckets = buckets or -(-df.count() // BUCKET_ROWS)
+    if buckets <= 1:
+        whole = Window.partitionBy(F.lit(0)).orderBy(key)
+        return df.withColumn(out, (F.lit(start - 1) + F.row_number().over(whole)).cast("long"))
     keyed = add_buckets(df, key, buckets)
     counts = keyed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     running = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -31,7 +40,7 @@ def number_rows(df: DataFrame, key: str, start: int, out: str = "id", buckets: i
     )
 
 
-def add_buckets(df: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
+def add_buckets(df: DataFrame, key: str, buckets: int) -> DataFrame:
     """Add ``__bucket``, which grows with ``key`` and holds at most about twice its share of the rows."""
     value = df.withColumn("__key", F.col(key).cast("double"))
     cuts = value.approxQuantile("__key", [k / buckets for k in range(buckets)], 1 / (4 * buckets))

@@ -17,6 +17,7 @@ shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,9 +66,15 @@ def first_requests(with_ids: DataFrame, users: DataFrame) -> DataFrame:
 class SignupOutcome:
     accepted: DataFrame  # seq, id, name, email
     rejected: DataFrame  # seq, reason, body, name, email, id
-    high_water_mark: int  # largest id used, including ids of refused duplicates
+    with_ids: DataFrame  # valid requests, refused duplicates included
+    after: int  # the high-water mark before the batch
     cached: list[DataFrame] = field(default_factory=list)
 
+    @cached_property
+    def high_water_mark(self) -> int:
+        """The largest id used, including ids of refused duplicates."""
+        return max(self.after, self.with_ids.agg(F.max("id")).first()[0] or self.after)
+
     def release(self) -> None:
         """Drop the cached intermediate results once the outcome has been written."""
         for df in self.cached:
@@ -95,9 +102,7 @@ def judge_requests(requests: DataFrame, users: DataFrame, after: int | None = No
         F.lit(None).cast("string").alias("email"),
         F.lit(None).cast("long").alias("id"),
     )
-    top = with_ids.agg(F.max("id")).first()[0]
-    mark = max(after, int(top)) if top is not None else after
-    return SignupOutcome(accepted, invalid.unionByName(duplicates), mark, [validated, with_ids])
+    return SignupOutcome(accepted, invalid.unionByName(duplicates), with_ids, after, [validated, with_ids])
 
 
 def users_after_load(users: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ from eventlake.sources.registry import AvroRecord
 from eventlake.sources.topics import publish_events
 
 INITIAL_BATCH = -1
+USER_COLUMNS = "id long, name string, email string, seq long"
+REJECT_COLUMNS = "seq long, reason string, body string, name string, email string, id long"
 
 
 class SignupStore:
@@ -65,13 +67,15 @@ class SignupStore:
         self._commit(INITIAL_BATCH, int(mark) if mark is not None else 0)
 
     def _commit(self, batch: int, mark: int) -> None:
-        row = [(int(mark),)]
-        self.spark.createDataFrame(row, "high_water_mark long").coalesce(1).write.mode("overwrite").parquet(
-            self._path("commits", batch)
-        )
+        row = self.spark.range(1, numPartitions=1).select(F.lit(int(mark)).cast("long").alias("high_water_mark"))
+        row.write.mode("overwrite").parquet(self._path("commits", batch))
+
+    def _read(self, part: str, columns: str) -> DataFrame:
+        # With a declared schema no file is opened before the rows are needed.
+        return self.spark.read.schema(f"{columns}, batch int").parquet(self._path(part))
 
     def _commits(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("commits"))
+        return self._read("commits", "high_water_mark long")
 
     def committed_batches(self, before: int | None = None) -> DataFrame:
         """The ids of committed batches (one small row each), optionally only those before ``before``."""
@@ -80,15 +84,11 @@ class SignupStore:
             commits = commits.filter(F.col("batch") < before)
         return commits.select("batch").distinct()
 
-    def high_water_mark(self, before: int | None = None) -> int:
-        commits = self._commits()
-        if before is not None:
-            commits = commits.filter(F.col("batch") < before)
-        mark = commits.agg(F.max("high_water_mark")).first()[0]
-        return int(mark) if mark is not None else 0
+    def high_water_mark(self) -> int:
+        return int(self._commits().agg(F.max("high_water_mark")).first()[0] or 0)
 
     def _users_rows(self, batches: DataFrame) -> DataFrame:
-        return self.spark.read.parquet(self._path("users")).join(batches, "batch", "left_semi")
+        return self._read("users", USER_COLUMNS).join(batches, "batch", "left_semi")
 
     def users(self) -> DataFrame:
         """The users table: every committed batch's accepted rows."""
@@ -111,8 +111,8 @@ class SignupStore:
         batches = self.committed_batches()
         path = self._path("rejects")
         if not storage.exists(self.spark, path):
-            return self.spark.createDataFrame([], "seq long, reason string, body string, name string, email string, id long")
-        return self.spark.read.parquet(path).join(batches, "batch", "left_semi").drop("batch")
+            return self.spark.createDataFrame([], REJECT_COLUMNS)
+        return self._read("rejects", REJECT_COLUMNS).join(batches, "batch", "left_semi").drop("batch")
 
     def apply(self, requests: DataFrame, batch: int) -> bool:
         """Judge and store one batch of requests; False when it was already applied."""
@@ -121,10 +121,10 @@ class SignupStore:
         if self.committed(batch):
             return False
         earlier = self.committed_batches(before=batch)
-        mark = self.high_water_mark(before=batch)
         users = self._users_rows(earlier)
         requests = requests.select("seq", "body")
-        judged_before = earlier.filter(F.col("batch") > INITIAL_BATCH).limit(1).count() > 0
+        mark, last = self._commits().filter(F.col("batch") < batch).agg(F.max("high_water_mark"), F.max("batch")).first()
+        judged_before = last is not None and last > INITIAL_BATCH
         bounds = requests.agg(F.min("seq"), F.max("seq")).first() if judged_before else (None, None)
         if bounds[0] is not None:
             # Requests already judged by an earlier batch (the log is shipped at
@@ -132,10 +132,10 @@ class SignupStore:
             in_range = F.col("seq").between(bounds[0], bounds[1])
             seen = users.filter(in_range).select("seq")
             if storage.exists(self.spark, self._path("rejects")):
-                old = self.spark.read.parquet(self._path("rejects")).filter(in_range)
+                old = self._read("rejects", REJECT_COLUMNS).filter(in_range)
                 seen = seen.unionByName(old.join(earlier, "batch", "left_semi").select("seq"))
             requests = requests.join(seen, "seq", "left_anti")
-        outcome = judge_requests(requests, users.select("id", "name", "email"), after=mark)
+        outcome = judge_requests(requests, users.select("id", "name", "email"), after=mark or 0)
         accepted = outcome.accepted.persist()
         try:
             accepted.select("id", "name", "email", "seq").write.mode("overwrite").parquet(self._path("users", batch))
