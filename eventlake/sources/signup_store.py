@@ -136,6 +136,8 @@ class SignupStore:
                 seen = seen.unionByName(old.join(earlier, "batch", "left_semi").select("seq"))
             requests = requests.join(seen, "seq", "left_anti")
         outcome = judge_requests(requests, users.select("id", "name", "email"), after=mark or 0)
+        # This fills the cache, so that Spark knows how small the batch is when it plans the joins.
+        mark = outcome.high_water_mark
         accepted = outcome.accepted.persist()
         try:
             accepted.select("id", "name", "email", "seq").write.mode("overwrite").parquet(self._path("users", batch))
@@ -146,7 +148,7 @@ class SignupStore:
                 framed = framed.withColumn("partition", topic_partition(F.col("key")))
                 publish_events(framed, self._path("events", batch), self.topic, self.event_format,
                                self.event_options, mode="overwrite")
-            self._commit(batch, outcome.high_water_mark)
+            self._commit(batch, mark)
         finally:
             accepted.unpersist()
             outcome.release()
