@@ -124,6 +124,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
     bases = per_part.select("part", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("base"))
     docs = files.mapInPandas(decode, "part long, doc_id long, part_start long, n_tokens long, ids binary")
-    return docs.join(bases, "part").select(
+    # One row for each task that wrote; joined in place, so that the ids needn't move.
+    return docs.join(F.broadcast(bases), "part").select(
         "doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids"
     )
