@@ -34,8 +34,9 @@ _DIGITS = {w: str(k) for k, w in enumerate("zero one two three four five six sev
 _DIGIT = "|".join(_DIGITS)
 _SPELLED = re.compile(rf"\b(?:{_DIGIT})(?:[\s-]+(?:{_DIGIT}))+\b", re.I)
 _DIGIT_WORD = re.compile(_DIGIT, re.I)
-_DOT = re.compile(r"\s*[\[({<]\s*dot\s*[\])}>]\s*|(?<=\w)\s+dot\s+(?=\w)", re.I)
-_AT = re.compile(r"\s*[\[({<]\s*at\s*[\])}>]\s*|(?<=\w)\s+at\s+(?=\w)", re.I)
+# White space in front is only tried from its start, so that a long run of it is read once.
+_DOT = re.compile(r"(?:(?<!\s)\s++)?[\[({<]\s*dot\s*[\])}>]\s*|(?<=\w)\s+dot\s+(?=\w)", re.I)
+_AT = re.compile(r"(?:(?<!\s)\s++)?[\[({<]\s*at\s*[\])}>]\s*|(?<=\w)\s+at\s+(?=\w)", re.I)
 # Without one of these there is nothing to undo but look-alike letters.
 _CUE = re.compile(
     rf"[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\sdot\s|\b(?:{_DIGIT})[\s-]+(?:{_DIGIT})\b|{_INVISIBLE.pattern}", re.I
@@ -141,9 +142,17 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int, bool]]:
     if not text:
         return []
     spans = [(kind, a, b, False) for kind, find in _FINDERS.items() for a, b in find(text)]
-    for kind, a, b in _disguised(text):
-        if all(b <= s[1] or s[2] <= a or (a <= s[1] and s[2] <= b and s[1:3] != (a, b)) for s in spans):
-            spans.append((kind, a, b, True))
+    disguised = list(_disguised(text))
+    if disguised:
+        # A span is apart from the others or takes them in if neither of its ends lies within one.
+        taken, within = {s[1:3] for s in spans}, bytearray(len(text) + 1)
+        for _, a, b, _ in spans:
+            within[a + 1 : b] = b"\1" * (b - a - 1)
+        for kind, a, b in disguised:
+            if not (within[a] or within[b] or (a, b) in taken):
+                spans.append((kind, a, b, True))
+                taken.add((a, b))
+                within[a + 1 : b] = b"\1" * (b - a - 1)
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

@@ -40,15 +40,15 @@ DOMAIN_RULES = (
 # Words that tell an unwanted site by its host name. Those with an innocent meaning too stand only with a second word.
 UNWANTED_HOSTS = {
     "gambling": (
-        "casino casinos kasino poker roulette blackjack baccarat jackpot jackpots bet bets betting gamble gambling "
+        "casino casinos kasino poker roulette blackjack baccarat jackpot jackpots bets betting free-bet online-bet sports-bet bet-online bet-now gamble gambling "
         "bookmaker bookmakers sportsbook sportsbet freespins free-spins free-slots online-slots slot-machine slot-machines"
     ),
     "adult": (
-        "porn porno pornos xxx hentai milf nude nudes escort escorts camgirl camgirls sexcam sexcams sexchat "
+        "porn porno pornos xxx hentai milf nude nudes escorts escort-service escort-girls escort-agency camgirl camgirls sexcam sexcams sexchat "
         "adult-video adult-videos adult-chat adult-cams adult-dating sex-video sex-videos sex-chat sex-cams live-sex free-sex"
     ),
     "advertising": (
-        "ad ads adserver adservers adservice adserving adclick adclicks adtrack adtracker adtracking adnetwork adnetworks "
+        "ads ad-server ad-click ad-track ad-tracker ad-network adserver adservers adservice adserving adclick adclicks adtrack adtracker adtracking adnetwork adnetworks "
         "doubleclick popads popunder popunders clickbait click-track click-tracker banner-exchange"
     ),
     "pills": (
@@ -89,10 +89,13 @@ def _domain_verdicts(urls: DataFrame, rules: Sequence[DomainRule]) -> DataFrame:
     """The longest fitting domain rule of each URL that has one."""
     table = urls.sparkSession.createDataFrame(list(rules), "rule_verdict string, rule_host string, rule_path string")
     labels = F.split("host", r"\.")
-    domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
+    # No rule fits by more labels than its own host has.
+    longest_host = max((r.host.count(".") + 1 for r in rules), default=1)
+    ends = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(longest_host)))
+    domains = F.transform(ends, lambda n: F.array_join(F.slice(labels, -n, n), "."))
     fitting = (
         urls.select("url", "path", F.explode(domains).alias("rule_host"))
-        .join(table, "rule_host")
+        .join(F.broadcast(table), "rule_host")  # as many rows as there are rules
         .filter(F.col("path").startswith(F.col("rule_path")))
     )
     rule = F.concat("rule_host", "rule_path")
@@ -106,10 +109,11 @@ def _pattern_matches(urls: DataFrame, rules: Sequence[PatternRule]) -> DataFrame
     held = urls.select("url", F.explode(tokens).alias("token"))
     literal = [(k, r.pattern, t) for k, r in enumerate(rules) for t in r.tokens]
     table = urls.sparkSession.createDataFrame(literal, "rule int, pattern string, token string")
-    counts = held.join(table.select("token").distinct(), "token", "left_semi").groupBy("token").count()
+    # The rules' tokens are few, those of all URLs are not: so the rules go to the URLs.
+    counts = held.join(F.broadcast(table.select("token").distinct()), "token", "left_semi").groupBy("token").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), "token")
     index = table.join(counts, "token", "left").groupBy("rule", "pattern").agg(F.min_by("token", rarity).alias("token"))
-    return held.join(index, "token").filter(F.expr("url rlike pattern")).select("url").distinct()
+    return held.join(F.broadcast(index), "token").filter(F.expr("url rlike pattern")).select("url").distinct()
 
 
 def judge_urls(

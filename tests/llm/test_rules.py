@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 from itertools import product
 
@@ -107,6 +108,23 @@ def test_quality_of_unnatural_text(spark):
     assert all(rows[k]["kept"] for k in range(2, 22) if not rows[k]["base_failed"])
 
 
+def test_words_with_an_innocent_meaning_block_no_site(spark):
+    # Hosts made up for the test.
+    blocked = ["http://ads-track.example", "http://free-bets.example/x", "http://my.ad-server.example", "https://escort-service.example"]
+    allowed = ["http://news.ad/a", "http://alpha-bet.example", "http://escort.example/mk2", "http://" + "a." * 30_000 + "example"]
+    pages = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
+    verdicts = {r["url"]: r["verdict"] for r in judge_urls(pages).collect()}
+    assert verdicts == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+
+
+def test_personal_data_in_long_texts():
+    started = time.monotonic()
+    for text in ("bob [at] example.com" + " " * 300_000, "bob at example dot com " * 15_000, "[ " * 300_000):
+        find_personal_data(text)
+    assert time.monotonic() - started < 20
+    assert len(find_personal_data("bob at example dot com, " * 15_000)) == 15_000
+
+
 def test_urls(spark):
     urls = {
         "http://a.Example.NET/en/1?x": ("a.example.net", "/en/1", "example.net/en/", "allow"),
