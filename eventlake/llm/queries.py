@@ -87,7 +87,9 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = fit_languages(documents.filter(~held_out))
     predicted = identify_languages(documents.select("doc_id", "text", held_out.alias("held_out")), model)
-    return predicted.select("doc_id", "held_out", F.col("prediction.lang").alias("lang_pred"), "prediction.score")
+    return predicted.select(
+        "doc_id", "held_out", F.col("prediction.lang").alias("lang_pred"), "prediction.score", "prediction.rejected"
+    )
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
