@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake import storage
-from eventlake.operators import search
+from eventlake.operators import embed, search
 from eventlake.operators import text as ops
 from eventlake.sources.tables import read_table
 
@@ -68,3 +68,8 @@ def search_corpus(spark: SparkSession, data_dir: str, searches: Sequence[str] =
     index = spark.read.parquet(path)
     terms = search.search_terms(searches, index, *(read_table(spark, data_dir, t) for t in (STOP_WORDS, LEXICON)))
     return search.search_corpus(terms, index)
+
+
+def embed_corpus_stand_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embed every document with the stand-in encoder, whose values carry no meaning."""
+    return embed.embed_corpus(_corpus(spark, data_dir))
