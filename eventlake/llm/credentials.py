@@ -83,34 +83,42 @@ def candidates(index: DataFrame, queries: dict[str, list[frozenset[str]]]) -> Da
     """Intersect the lists of each rule's trigrams: ``doc_id`` and the ``kinds`` it may hold."""
     asked = [(kind, k, len(a), t) for kind, query in queries.items() for k, a in enumerate(query) for t in a]
     table = index.sparkSession.createDataFrame(asked, "kind string, alternative int, needed int, trigram string")
-    found = index.join(table, "trigram").groupBy("doc_id", "kind", "alternative", "needed").agg(
+    # The table has a row for each trigram of the rules.
+    found = index.join(F.broadcast(table), "trigram").groupBy("doc_id", "kind", "alternative", "needed").agg(
         F.count_distinct("trigram").alias("held")
     )
     return found.filter("held = needed").groupBy("doc_id").agg(F.collect_set("kind").alias("kinds"))
 
 
+def _running_total(numbers: Column) -> Column:
+    """The sum of each number and all before it; the distance added up doubles with each step."""
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers))).cast("int"))
+
+    def widen(totals: Column, step: Column) -> Column:
+        distance = F.pow(F.lit(2), step).cast("int")
+        return F.transform(totals, lambda total, k: total + F.coalesce(F.get(totals, k - distance), F.lit(0)))
+
+    return F.aggregate(steps, numbers, widen)
+
+
 def _matches(text: Column, rule: SecretRule, rank: int) -> Column:
     """Leftmost matches that do not overlap; those with a short value are dropped afterwards."""
     pattern = F.lit(rule.pattern)
     whole = F.regexp_extract_all(text, pattern, F.lit(0))
-    turns = F.arrays_zip(
+    # The last part has no match after it.
+    matches = F.arrays_zip(
         whole.alias("whole"),
         F.regexp_extract_all(text, pattern, F.lit(rule.value)).alias("value"),
         F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(whole)).alias("gap"),
     )
-
-    def add(state: Column, turn: Column) -> Column:
-        start = state["at"] + F.length(turn["gap"])
-        end = start + F.length(turn["whole"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        long_enough = F.length(turn["value"]) >= rule.min_length
-        return F.struct(
-            end.alias("at"),
-            F.when(long_enough, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), _no_spans().alias("spans"))
-    return F.when(F.size(whole) > 0, F.aggregate(turns, start, add, lambda state: state["spans"])).otherwise(_no_spans())
+    lengths = F.transform(matches, lambda m: F.length(m["gap"]) + F.length(m["whole"]))
+    placed = F.arrays_zip(matches.alias("match"), _running_total(lengths).alias("end"))
+    long_enough = F.filter(placed, lambda p: F.length(p["match"]["value"]) >= rule.min_length)
+    spans = F.transform(long_enough, lambda p: F.struct(
+        (p["end"] - F.length(p["match"]["whole"])).alias("start"),
+        F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), p["end"].alias("end"),
+    ))
+    return F.when(F.rlike(text, pattern), spans).otherwise(_no_spans())
 
 
 def _no_spans() -> Column:
