@@ -27,39 +27,45 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     flat[: len(values)] = values
     rows[:, :BLOCK] = flat.reshape(n_blocks, BLOCK)
     selectors = _widest_fit(rows)
-    words, used = [], []
+    # Where words start in each block: step by step, but in all blocks at once.
     at = np.zeros(n_blocks, dtype=np.int64)
     every = np.arange(n_blocks)
-    while n_blocks and (open_ := at < BLOCK).any():
-        column = np.minimum(at, BLOCK - 1)
-        selector = selectors[every, column]
-        word = selector.astype(np.uint64) << np.uint64(60)
-        for s in np.unique(selector[open_]):
-            if s == ESCAPE:
-                continue
-            block = np.flatnonzero(open_ & (selector == s))
-            width = 60 // COUNTS[s]
-            for k in range(COUNTS[s]):
-                word[block] |= rows[block, column[block] + k] << np.uint64(k * width)
-        words += [word, rows[every, column]]
-        used += [open_, open_ & (selector == ESCAPE)]
-        at += np.where(open_, _COUNT_OF[selector], 0)
-    if not words:
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    mask = np.stack(used, axis=1)
-    offsets = np.concatenate([[0], np.cumsum(mask.sum(axis=1))[:-1]])
-    return np.stack(words, axis=1)[mask], offsets
+    starts, chosen = [at], [selectors[:, 0]]
+    while (at < BLOCK).any():
+        at = at + _COUNT_OF[chosen[-1]]
+        starts.append(at)
+        chosen.append(selectors[every, np.minimum(at, BLOCK - 1)])
+    start, selector = np.stack(starts, axis=1), np.stack(chosen, axis=1)
+    is_word = start < BLOCK
+    first = (start + every[:, None] * _PADDED)[is_word]
+    selector = selector[is_word]
+
+    values, escaped = rows.ravel(), selector == ESCAPE
+    words = selector.astype(np.uint64) << np.uint64(60)
+    for s, count in enumerate(COUNTS.tolist()):
+        at = np.flatnonzero(selector == s)
+        if len(at):
+            packed = words[at]
+            for k in range(count):
+                packed |= values[first[at] + k] << np.uint64(k * (60 // count))
+            words[at] = packed
+    place = np.arange(len(words)) + np.cumsum(escaped) - escaped
+    out = np.zeros(len(words) + int(escaped.sum()), dtype=np.uint64)
+    out[place] = words
+    out[place[escaped] + 1] = values[first[escaped]]
+    return out, place[first % _PADDED == 0]
 
 
 def _widest_fit(rows: np.ndarray) -> np.ndarray:
     """For each position, the selector that packs most of the values from there on."""
     bits = np.frexp(rows.astype(np.float64))[1].astype(np.uint8)
     selectors = np.where(bits[:, :BLOCK] > 60, ESCAPE, len(COUNTS) - 1).astype(np.uint8)
-    widest = bits[:, :BLOCK].copy()
-    for count in range(2, 61):
-        np.maximum(widest, bits[:, count - 1 : count - 1 + BLOCK], out=widest)
-        if count in COUNTS:
-            selectors[widest <= 60 // count] = np.flatnonzero(COUNTS == count)[0]
+    # The widest of so many values from each position on: two overlapping shorter stretches cover a longer one.
+    widest, covered = bits, 1
+    for s in range(len(COUNTS) - 2, -1, -1):
+        more = int(COUNTS[s]) - covered
+        widest, covered = np.maximum(widest[:, :-more], widest[:, more:]), int(COUNTS[s])
+        np.copyto(selectors, np.uint8(s), where=widest[:, :BLOCK] <= 60 // covered)
     return selectors
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm import simple8b
-from eventlake.llm.tokens import WordEncoder
+from eventlake.llm.tokens import WordEncoder, once_per_process
 
 WORD_BPE = "$TOKENIZER_DIR/word_bpe_49k.json"
 MAGIC = 0x4B4F5438534E4B54
@@ -49,7 +49,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str = WORD_BPE
     )
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = once_per_process(WordEncoder, tokenizer), TaskContext.get().partitionId()
         end = np.array([end_id], dtype="<u4").tobytes()
         done = waiting = 0
         doc_ids: list = []

@@ -9,11 +9,12 @@ from tokenizers import Tokenizer
 from eventlake.llm import simple8b
 from eventlake.llm.packing import BYTE_BPE, pack
 from eventlake.llm.token_files import WORD_BPE, read_token_files, write_token_files
-from eventlake.llm.tokens import SLICE_CHARS, ByteEncoder, WordEncoder, slices
+from eventlake.llm.tokens import ByteEncoder, WordEncoder
 
 from .rows import documents
 
-PARTS = ["foo", "Bar", " ", "  ", "\n", "'s", "é", "!", "1", "23", "\x1c", "\x85", "\xa0", "<|endoftext|>", ",", "日本"]
+PARTS = ["foo", "Bar", " ", "  ", "\n", "'s", "é", "!", "1", "23", "\x1c", "\x85", "\xa0", "<|endoftext|>", ",", "日本",
+         "É", "e\u0301", "ÀÿßµªÇ", "ΣΑΣ", "İ", "$$$", "(a).", "'", "\xad", "_", "²"]
 
 
 def random_texts(n, seed=1):
@@ -43,11 +44,11 @@ def test_long_white_space_is_packed(spark):
     assert ids == expected_ids(BYTE_BPE, text, 0)
 
 
-def test_texts_are_encoded_in_bounded_groups():
-    texts = ["x" * 700_000, None, "y" * 700_000, "z" * 3_000_000, "", "w"]
-    groups = list(slices(texts))
-    assert [t or "" for t in texts] == [t for group in groups for t in group]
-    assert all(len(group) == 1 or sum(map(len, group)) <= SLICE_CHARS for group in groups)
+def test_words_are_forgotten_once_too_many_are_known():
+    texts = random_texts(300, seed=4)
+    encoder = WordEncoder(WORD_BPE, cache_size=50)
+    assert list(encoder.encode_all(texts)) == list(WordEncoder(WORD_BPE).encode_all(texts))
+    assert len(encoder._known) < 150
 
 
 @pytest.mark.parametrize("n", [0, 1, 127, 128, 129, 3000])
