@@ -5,10 +5,11 @@ import numpy as np
 import pytest
 import xxhash
 
-from eventlake.llm import repeats
+from eventlake.llm import components, repeats
 from eventlake.llm.components import connected_components
 from eventlake.llm.repeats import remove_repeats
 from eventlake.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates
+from eventlake.llm.staging import stage
 from eventlake.llm.suffix_array import suffix_array
 
 from .rows import documents
@@ -41,6 +42,15 @@ def test_connected_components(spark):
     assert {r["node"]: r["component"] for r in found} == groups_of({n for link in links for n in link}, links)
 
 
+def test_a_long_chain_takes_few_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(components, "stage", lambda df, name: steps.append(name) or stage(df, name))
+    chain = [(k, k + 1) for k in range(1000)]
+    found = connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
+    assert len(found) == 1001 and {r["component"] for r in found} == {0}
+    assert len(steps) <= 20
+
+
 def test_fingerprint_links_connect_what_lies_within_the_distance(spark):
     random_bits = np.random.default_rng(3)
     centres = random_bits.integers(0, 2**63, 12, dtype=np.int64)

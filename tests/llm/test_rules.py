@@ -43,6 +43,14 @@ def test_secrets(spark):
     assert len(rows) == len(texts)
 
 
+def test_many_secrets_in_one_text(spark):
+    text = "é token=abc123 " * 60_000 + "secret: abc "
+    started = time.monotonic()
+    (row,) = find_secrets(documents(spark, [text])).collect()
+    assert [(s["start"], s["end"]) for s in row["spans"]] == [(15 * k + 2, 15 * k + 14) for k in range(60_000)]
+    assert time.monotonic() - started < 30
+
+
 def test_personal_data():
     text = "é a.b@mail.example.org, 10.0.0.255 10.0.0.256, 4111 1111 1111 1111, 4111 1111 1111 1112, +1 (555) 010-9999"
     assert spans(text, find_personal_data(text)) == [
