@@ -13,24 +13,47 @@ def _without(email: Column, i: Column) -> Column:
     return F.concat(F.substring(email, F.lit(1), i - 1), F.substring(email, i + 1, F.length(email)))
 
 
+def _parts_to_compare(emails: DataFrame) -> DataFrame:
+    """Parts of emails outside which another email is the same: ``email, size, start, end``.
+
+    ``size`` is the length of the shorter email of a pair, so each email is cut
+    once by its own length and once as the one that has a character more. It is
+    cut into at most four parts. An edit falls into one of them, and what stands
+    before and after that part is equal in both emails. Most emails share that
+    with no other and are left out here.
+    """
+    email, size, start, end = F.col("email"), F.col("size"), F.col("start"), F.col("end")
+    width = F.floor(size / 4).cast("int") + 1
+    parts = emails.select("email", F.explode(F.array(F.length(email), F.length(email) - 1)).alias("size")).filter(size >= 0)
+    parts = parts.select("email", "size", F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), width)).alias("start"))
+    parts = parts.withColumn("end", F.least(start + width, size))
+    parts = parts.withColumn("around", F.xxhash64("size", "start", F.left(email, start), F.right(email, size - end)))
+    shared = parts.groupBy("around").agg(F.count("*").alias("emails"), F.min(F.length(email) - size).alias("longer_by"))
+    return parts.join(shared.filter("emails > 1 and longer_by = 0"), "around", "left_semi").drop("around")
+
+
 def _similar_emails(emails: DataFrame) -> DataFrame:
     """Pairs of distinct ``email`` one edit apart: ``a, b``.
 
     Two emails that differ in one character are equal without it; one that has a
     character more equals the other without it. So each email is filed under
-    what is left when any one character is taken out, and only emails that meet
-    there are paired; every such pair is one edit apart.
+    what is left when any one character is taken out of a part to compare, and
+    only emails that meet there are paired; every such pair is one edit apart.
     """
-    email = F.col("email")
-    places = F.when(F.length(email) > 0, F.sequence(F.lit(1), F.length(email))).otherwise(F.array().cast("array<int>"))
-    filed = emails.select("email", F.explode(places).alias("i"))
-    filed = filed.withColumn("left", F.xxhash64(_without(email, F.col("i")), "i"))
-    other = filed.select(F.col("email").alias("b"), "left", F.col("i").alias("j"))
-    replaced = filed.join(other, "left").filter((email < F.col("b")) & (F.col("i") == F.col("j"))).select(email.alias("a"), "b")
+    email, i = F.col("email"), F.col("i")
+    parts = _parts_to_compare(emails)
+    filed = parts.filter((F.length(email) == F.col("size")) & (F.col("size") > 0))
+    filed = filed.select("email", F.explode(F.sequence(F.col("start") + 1, F.col("end"))).alias("i"))
+    filed = filed.withColumn("left", F.xxhash64(_without(email, i)))
+    meet = (F.col("x.left") == F.col("y.left")) & (F.col("x.i") == F.col("y.i")) & (F.col("x.email") < F.col("y.email"))
+    replaced = filed.alias("x").join(filed.alias("y"), meet).select(F.col("x.email").alias("a"), F.col("y.email").alias("b"))
+    longer = parts.filter(F.length(email) > F.col("size"))
+    longer = longer.select("email", F.explode(F.sequence(F.col("start") + 1, F.col("end") + 1)).alias("i"))
     # Of equal characters in a row, taking out the first one stands for all.
-    is_first = (F.col("i") == 1) | (F.substring(email, F.col("i"), F.lit(1)) != F.substring(email, F.col("i") - 1, F.lit(1)))
-    shorter = filed.filter(is_first).select(email.alias("a"), _without(email, F.col("i")).alias("b"))
-    inserted = shorter.join(emails.select(email.alias("b")), "b", "left_semi").select("a", "b")
+    is_first = (i == 1) | (F.substring(email, i, F.lit(1)) != F.substring(email, i - 1, F.lit(1)))
+    shorter = longer.filter(is_first).select(email.alias("a"), _without(email, i).alias("b"))
+    # Neighbouring parts both hold the place between them.
+    inserted = shorter.join(emails.select(email.alias("b")), "b", "left_semi").select("a", "b").distinct()
     # Hashes may collide.
     return replaced.filter(F.levenshtein("a", "b", 1) == 1).union(inserted)
 

@@ -73,6 +73,26 @@ def test_similar_emails(spark):
     assert len(got) == len(expected) and set(got) == expected
 
 
+def rows_generated(node):
+    """Rows that exploding arrays made in an executed plan."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return rows_generated(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return rows_generated(node.plan())
+    own = node.metrics().apply("numOutputRows").value() if kind == "GenerateExec" else 0
+    return own + sum(rows_generated(node.children().apply(k)) for k in range(node.children().size()))
+
+
+def test_emails_like_no_other_take_few_rows(spark):
+    choose = random.Random(5)
+    emails = ["".join(choose.choices("abcdefgh", k=300)) + "@example.com" for _ in range(200)]
+    emails += [emails[0][:100] + "x" + emails[0][100:], emails[1][:200] + "x" + emails[1][201:]]
+    found = similar_accounts(spark.createDataFrame(list(enumerate(emails)), "id long, email string"))
+    assert {(r.id_a, r.id_b, r.edits) for r in found.collect()} == {(0, 200, 1), (1, 201, 1)}
+    assert 0 < rows_generated(found._jdf.queryExecution().executedPlan()) < 50 * len(emails)
+
+
 def bursts_by_sorting(requests):
     """Bursts of (seq, email, time) rows."""
     found, by_email = set(), defaultdict(list)
