@@ -17,7 +17,7 @@ by refused duplicates, so ids are never reused. One writer at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake import storage
@@ -62,8 +62,10 @@ class SignupStore:
             [], "id bigint, name string, email string"
         )
         rows = rows.withColumn("seq", F.lit(None).cast("long"))
-        rows.write.mode("overwrite").parquet(self._path("users", INITIAL_BATCH))
-        mark = high_water_mark if high_water_mark is not None else rows.agg(F.max("id")).first()[0]
+        # The largest id is noted while the rows are written, so that they are read once.
+        written = Observation()
+        rows.observe(written, F.max("id").alias("id")).write.mode("overwrite").parquet(self._path("users", INITIAL_BATCH))
+        mark = high_water_mark if high_water_mark is not None else written.get["id"]
         self._commit(INITIAL_BATCH, int(mark) if mark is not None else 0)
 
     def _commit(self, batch: int, mark: int) -> None:

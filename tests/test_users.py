@@ -106,3 +106,27 @@ def test_store_skips_a_retried_batch_and_keeps_the_mark(spark, requests, tmp_pat
         spark.createDataFrame([(1, "Root", "root@x.io")], "id long, name string, email string"), one_load.accepted).collect())
     assert sorted(tuple(r) for r in store.users().collect()) == expected
     assert store.rejects().count() == one_load.rejected.count()
+
+
+def test_creating_a_store_reads_the_stored_users_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    users = spark.createDataFrame([(4, "Ann", "ann@x.io"), (9, "Bo", None), (2, None, "")], "id long, name string, email string")
+    store = SignupStore(spark, str(tmp_path / "store"))
+    store.create(users.mapInArrow(counted, users.schema))
+    assert read.value == 3
+    assert store.high_water_mark() == 9
+    assert sorted(r.id for r in store.users().collect()) == [2, 4, 9]
+
+
+@pytest.mark.parametrize("rows, mark, expected", [(None, None, 0), ([], None, 0), ([(None, "Ann", "ann@x.io")], None, 0), ([(4, "Ann", "ann@x.io")], 7, 7)])
+def test_the_first_mark_of_odd_stores(spark, tmp_path, rows, mark, expected):
+    store = SignupStore(spark, str(tmp_path / "store"))
+    store.create(rows if rows is None else spark.createDataFrame(rows, "id long, name string, email string"), high_water_mark=mark)
+    assert store.high_water_mark() == expected
+    assert store.users().count() == len(rows or [])
