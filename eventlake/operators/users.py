@@ -16,6 +16,7 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -81,14 +82,26 @@ class SignupOutcome:
             df.unpersist()
 
 
-def judge_requests(requests: DataFrame, users: DataFrame, after: int | None = None) -> SignupOutcome:
+def judge_requests(
+    requests: DataFrame, users: DataFrame, after: int | None = None, judged: Callable[[int, int], DataFrame] | None = None
+) -> SignupOutcome:
     """Judge a batch of requests against the stored users.
 
     ``after`` is the stored id high-water mark; by default the largest stored id.
+    ``judged`` gives the ``seq`` of the requests between two bounds that earlier
+    batches judged; these are left out.
     """
     if after is None:
         after = high_water_mark(users)
     validated = validate_requests(requests).persist()
+    cached = [validated]
+    if judged is not None:
+        # The cached batch gives the bounds, so that its source is read once.
+        first, last = validated.agg(F.min("seq"), F.max("seq")).first()
+        seen = None if first is None else judged(first, last)
+        if seen is not None and seen.count():
+            validated = validated.join(seen, "seq", "left_anti").persist()
+            cached.append(validated)
     with_ids = assign_serial_ids(validated, after).persist()
     accepted = first_requests(with_ids, users).select("seq", "id", "name", "email")
     duplicates = with_ids.join(accepted.select("seq"), "seq", "left_anti").select(
@@ -102,7 +115,7 @@ def judge_requests(requests: DataFrame, users: DataFrame, after: int | None = No
         F.lit(None).cast("string").alias("email"),
         F.lit(None).cast("long").alias("id"),
     )
-    return SignupOutcome(accepted, invalid.unionByName(duplicates), with_ids, after, [validated, with_ids])
+    return SignupOutcome(accepted, invalid.unionByName(duplicates), with_ids, after, [*cached, with_ids])
 
 
 def users_after_load(users: DataFrame, accepted: DataFrame) -> DataFrame:

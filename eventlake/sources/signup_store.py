@@ -17,6 +17,8 @@ by refused duplicates, so ids are never reused. One writer at a time.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,6 +118,18 @@ class SignupStore:
             return self.spark.createDataFrame([], REJECT_COLUMNS)
         return self._read("rejects", REJECT_COLUMNS).join(batches, "batch", "left_semi").drop("batch")
 
+    def _judged(self, batches: DataFrame, first: int, last: int) -> DataFrame:
+        """The ``seq`` of the requests from ``first`` to ``last`` that these batches judged.
+
+        The log is shipped at least once, so requests can come again.
+        """
+        in_range = F.col("seq").between(first, last)
+        seen = self._users_rows(batches).filter(in_range).select("seq")
+        if storage.exists(self.spark, self._path("rejects")):
+            old = self._read("rejects", REJECT_COLUMNS).filter(in_range)
+            seen = seen.unionByName(old.join(batches, "batch", "left_semi").select("seq"))
+        return seen
+
     def apply(self, requests: DataFrame, batch: int) -> bool:
         """Judge and store one batch of requests; False when it was already applied."""
         if batch <= INITIAL_BATCH:
@@ -127,17 +141,10 @@ class SignupStore:
         requests = requests.select("seq", "body")
         mark, last = self._commits().filter(F.col("batch") < batch).agg(F.max("high_water_mark"), F.max("batch")).first()
         judged_before = last is not None and last > INITIAL_BATCH
-        bounds = requests.agg(F.min("seq"), F.max("seq")).first() if judged_before else (None, None)
-        if bounds[0] is not None:
-            # Requests already judged by an earlier batch (the log is shipped at
-            # least once) are left out; only the batch's seq range is read.
-            in_range = F.col("seq").between(bounds[0], bounds[1])
-            seen = users.filter(in_range).select("seq")
-            if storage.exists(self.spark, self._path("rejects")):
-                old = self._read("rejects", REJECT_COLUMNS).filter(in_range)
-                seen = seen.unionByName(old.join(earlier, "batch", "left_semi").select("seq"))
-            requests = requests.join(seen, "seq", "left_anti")
-        outcome = judge_requests(requests, users.select("id", "name", "email"), after=mark or 0)
+        outcome = judge_requests(
+            requests, users.select("id", "name", "email"), after=mark or 0,
+            judged=partial(self._judged, earlier) if judged_before else None,
+        )
         # This fills the cache, so that Spark knows how small the batch is when it plans the joins.
         mark = outcome.high_water_mark
         accepted = outcome.accepted.persist()

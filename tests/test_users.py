@@ -108,17 +108,23 @@ def test_store_skips_a_retried_batch_and_keeps_the_mark(spark, requests, tmp_pat
     assert store.rejects().count() == one_load.rejected.count()
 
 
-def test_creating_a_store_reads_the_stored_users_once(spark, tmp_path):
-    read = spark.sparkContext.accumulator(0)
+def counted(df):
+    """The same rows, and an accumulator of how many were read."""
+    read = df.sparkSession.sparkContext.accumulator(0)
 
-    def counted(batches):
+    def count(batches):
         for batch in batches:
             read.add(batch.num_rows)
             yield batch
 
+    return df.mapInArrow(count, df.schema), read
+
+
+def test_creating_a_store_reads_the_stored_users_once(spark, tmp_path):
     users = spark.createDataFrame([(4, "Ann", "ann@x.io"), (9, "Bo", None), (2, None, "")], "id long, name string, email string")
     store = SignupStore(spark, str(tmp_path / "store"))
-    store.create(users.mapInArrow(counted, users.schema))
+    users, read = counted(users)
+    store.create(users)
     assert read.value == 3
     assert store.high_water_mark() == 9
     assert sorted(r.id for r in store.users().collect()) == [2, 4, 9]
@@ -130,3 +136,20 @@ def test_the_first_mark_of_odd_stores(spark, tmp_path, rows, mark, expected):
     store.create(rows if rows is None else spark.createDataFrame(rows, "id long, name string, email string"), high_water_mark=mark)
     assert store.high_water_mark() == expected
     assert store.users().count() == len(rows or [])
+
+
+@pytest.mark.parametrize("sent_again", [0, 3])
+def test_later_batches_are_read_once_and_leave_out_judged_requests(spark, requests, tmp_path, sent_again):
+    store = SignupStore(spark, str(tmp_path / "store"))
+    store.create()
+    store.apply(requests.filter(F.col("seq") <= 5), 0)
+    rest = requests.filter(F.col("seq") > 5 - sent_again)
+    batch, read = counted(rest)
+    store.apply(batch, 1)
+    assert read.value == rest.count()
+    store.apply(requests.filter("false"), 2)
+    store.apply(requests, 3)
+    one_load = ops.judge_requests(requests, spark.createDataFrame([], "id long, name string, email string"))
+    assert sorted(map(tuple, store.users().collect())) == sorted(tuple(r)[1:] for r in one_load.accepted.collect())
+    assert sorted(r.seq for r in store.rejects().collect()) == sorted(r.seq for r in one_load.rejected.collect())
+    assert store.high_water_mark() == one_load.high_water_mark
