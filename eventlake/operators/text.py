Keyword index: size tasks by the length of their texts

Symptom: search_corpus spilled 1,649 MB to disk over 157 MB of text, with tasks in a 2 GB heap.
Evidence: documents were dealt to 7 tasks by compressed size, but a task holds a row for every token; all spills were in the aggregates that regroup and count these.
Fix: the job that counts the documents also adds up their bytes, and each task gets about 4 MB of text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 760 -> 601 s, shuffle 1.06 -> 0.81 GB, spill 0.22 -> 0.00 GB, read 0.56 -> 0.68 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 772 -> 261 MB; at 6 GB of input CPU 3656 -> 2522 s, shuffle 5.99 -> 4.99 GB, spill 18.24 -> 0.00 GB, read 3.85 -> 4.83 GB, longest task 73 -> 14 s, peak JVM execution memory of a task 1646 -> 751 MB; with hot keys, at 1 GB of input CPU 850 -> 630 s, shuffle 1.06 -> 0.81 GB, spill 0.13 -> 0.00 GB, read 0.56 -> 0.68 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 772 -> 261 MB.

@@ -20,10 +20,14 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.text import letter_tokens, lowercase, tokenize
 
+# Text that one task splits into tokens, whose rows take many times its memory.
+TASK_BYTES = 4_000_000
 
-def distinct_docs(corpus: DataFrame, column: str = "text") -> DataFrame:
+
+def distinct_docs(corpus: DataFrame, column: str = "text", partitions: int | None = None) -> DataFrame:
     """One row per ``doc_id``, hash-partitioned by ``doc_id`` (repeated rows are copies)."""
-    return corpus.select("doc_id", column).repartition("doc_id").distinct()
+    docs = corpus.select("doc_id", column)
+    return (docs.repartition(partitions, "doc_id") if partitions else docs.repartition("doc_id")).distinct()
 
 
 def lowercase_docs(corpus: DataFrame, column: str = "text") -> DataFrame:
@@ -39,9 +43,11 @@ def letter_token_docs(corpus: DataFrame, column: str = "text") -> DataFrame:
     return distinct_docs(corpus, column).select("doc_id", tokens.alias("tokens"))
 
 
-def _token_rows(corpus: DataFrame, column: str, stop_words: DataFrame, lexicon: DataFrame | None = None) -> DataFrame:
+def _token_rows(
+    corpus: DataFrame, column: str, stop_words: DataFrame, lexicon: DataFrame | None = None, partitions: int | None = None
+) -> DataFrame:
     """One row per letter token (or one per document without any), with its lemma and what stop words say of both."""
-    rows = distinct_docs(corpus, column).select(
+    rows = distinct_docs(corpus, column, partitions).select(
         "doc_id",
         F.col(column).isNull().alias("__null_text"),
         F.posexplode_outer(letter_tokens(tokenize(lowercase(F.col(column))))).alias("pos", "token"),
@@ -78,9 +84,14 @@ def lemmatize(corpus: DataFrame, stop_words: DataFrame, lexicon: DataFrame, colu
     return _regroup(rows, F.col("kept"), F.col("lemma"), "lemmas")
 
 
-def filter_lemmas(corpus: DataFrame, stop_words: DataFrame, lexicon: DataFrame, column: str = "text") -> DataFrame:
-    """``doc_id, lemmas``: lemmas that are neither stop words nor one letter long."""
-    rows = _token_rows(corpus, column, stop_words, lexicon)
+def filter_lemmas(
+    corpus: DataFrame, stop_words: DataFrame, lexicon: DataFrame, column: str = "text", partitions: int | None = None
+) -> DataFrame:
+    """``doc_id, lemmas``: lemmas that are neither stop words nor one letter long.
+
+    ``partitions`` is the number of tasks that share the documents; by default Spark chooses it by their compressed size.
+    """
+    rows = _token_rows(corpus, column, stop_words, lexicon, partitions)
     return _regroup(rows, F.col("lemma_kept"), F.col("lemma"), "lemmas")
 
 
@@ -98,8 +109,11 @@ def keyword_index(corpus: DataFrame, stop_words: DataFrame, lexicon: DataFrame,
     ``tf`` counts the term in the document, ``df`` the documents that hold it;
     ``weight`` is ``tf * ln((N + 1) / (df + 1))`` for ``N`` documents with a text.
     """
-    n_docs = corpus.filter(F.col(column).isNotNull()).select("doc_id").distinct().count()
-    lemmas = filter_lemmas(corpus, stop_words, lexicon, column)
+    # Compressed sizes would give a task more text than it can hold as tokens.
+    texts = corpus.filter(F.col(column).isNotNull()).groupBy("doc_id").agg(F.max(F.octet_length(column)).alias("size"))
+    n_docs, size = texts.agg(F.count("*"), F.sum("size")).first()
+    partitions = max(-(-(size or 0) // TASK_BYTES), corpus.sparkSession.sparkContext.defaultParallelism)
+    lemmas = filter_lemmas(corpus, stop_words, lexicon, column, partitions)
     terms = lemmas.select("doc_id", F.explode("lemmas").alias("term")).groupBy("doc_id", "term").agg(F.count("*").alias("tf"))
     holders = terms.groupBy("term").agg(F.count("*").alias("df"))
     weight = F.col("tf") * F.ln(F.lit(n_docs + 1) / (F.col("df") + 1))

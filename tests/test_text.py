@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from eventlake.operators import text as ops
@@ -64,3 +66,18 @@ def test_every_step_matches_brute_force(spark, data_dir):
         got = {r.doc_id: r[column] for r in job(spark, data_dir).collect()}
         want = {d: (None if e is None else e[key]) for d, e in expected.items()}
         assert got == want, job.__name__
+
+
+def test_index_tasks_are_sized_by_text_length(tables, monkeypatch):
+    expected = sorted(map(tuple, ops.keyword_index(*tables).collect()))
+    monkeypatch.setattr(ops, "TASK_BYTES", 10)
+    index = ops.keyword_index(*tables)
+    size = sum(len((t or "").encode()) for t in dict((d, t) for d, t, _ in DOCS).values())
+    plan = index._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"RepartitionByExpression \[doc_id#\d+L\], (\d+)", plan) == [str(-(-size // 10))] * 2
+    assert sorted(map(tuple, index.collect())) == expected
+
+
+def test_index_without_texts(spark, tables):
+    for rows in ([], [(1, None)], [(1, ""), (2, None)]):
+        assert ops.keyword_index(spark.createDataFrame(rows, "doc_id long, text string"), *tables[1:]).count() == 0
