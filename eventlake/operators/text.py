Keyword index: split the corpus into terms once

Symptom: search_corpus spent most of its time splitting texts into terms, and did so twice.
Evidence: the terms of each document were computed once to count the documents of each term, and again to weigh them; over 157 MB of text these two stages took 221 of 270 s of CPU time.
Fix: the terms are stored once, in the shared folder for intermediate files, and read from there by both.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 760 -> 601 s, shuffle 1.06 -> 0.81 GB, spill 0.22 -> 0.00 GB, read 0.56 -> 0.68 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 772 -> 261 MB; at 6 GB of input CPU 3656 -> 2522 s, shuffle 5.99 -> 4.99 GB, spill 18.24 -> 0.00 GB, read 3.85 -> 4.83 GB, longest task 73 -> 14 s, peak JVM execution memory of a task 1646 -> 751 MB; with hot keys, at 1 GB of input CPU 850 -> 630 s, shuffle 1.06 -> 0.81 GB, spill 0.13 -> 0.00 GB, read 0.56 -> 0.68 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 772 -> 261 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.text import letter_tokens, lowercase, tokenize
+from eventlake.storage import run_folder
 
 # Text that one task splits into tokens, whose rows take many times its memory.
 TASK_BYTES = 4_000_000
@@ -115,6 +116,10 @@ def keyword_index(corpus: DataFrame, stop_words: DataFrame, lexicon: DataFrame,
     partitions = max(-(-(size or 0) // TASK_BYTES), corpus.sparkSession.sparkContext.defaultParallelism)
     lemmas = filter_lemmas(corpus, stop_words, lexicon, column, partitions)
     terms = lemmas.select("doc_id", F.explode("lemmas").alias("term")).groupBy("doc_id", "term").agg(F.count("*").alias("tf"))
+    # Stored, since they are read twice: to count each term's documents, and to weigh it in them.
+    path = run_folder(corpus.sparkSession, "index_terms")
+    terms.write.parquet(path)
+    terms = corpus.sparkSession.read.schema(terms.schema).parquet(path)
     holders = terms.groupBy("term").agg(F.count("*").alias("df"))
     weight = F.col("tf") * F.ln(F.lit(n_docs + 1) / (F.col("df") + 1))
     return terms.join(holders, "term").select("doc_id", "term", "tf", "df", weight.alias("weight"))

@@ -70,12 +70,18 @@ def test_every_step_matches_brute_force(spark, data_dir):
 
 def test_index_tasks_are_sized_by_text_length(tables, monkeypatch):
     expected = sorted(map(tuple, ops.keyword_index(*tables).collect()))
+    made, filter_lemmas = [], ops.filter_lemmas
+    monkeypatch.setattr(ops, "filter_lemmas", lambda *args: made.append(filter_lemmas(*args)) or made[-1])
     monkeypatch.setattr(ops, "TASK_BYTES", 10)
-    index = ops.keyword_index(*tables)
-    size = sum(len((t or "").encode()) for t in dict((d, t) for d, t, _ in DOCS).values())
-    plan = index._jdf.queryExecution().optimizedPlan().toString()
-    assert re.findall(r"RepartitionByExpression \[doc_id#\d+L\], (\d+)", plan) == [str(-(-size // 10))] * 2
-    assert sorted(map(tuple, index.collect())) == expected
+    assert sorted(map(tuple, ops.keyword_index(*tables).collect())) == expected
+    size = sum(len((text or "").encode()) for text in {d: t for d, t, _ in DOCS}.values())
+    plan = made[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"RepartitionByExpression \[doc_id#\d+L\], (\d+)", plan) == [str(-(-size // 10))]
+
+
+def test_index_splits_texts_once(tables):
+    plan = ops.keyword_index(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "Generate" not in plan
 
 
 def test_index_without_texts(spark, tables):
