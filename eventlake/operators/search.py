Corpus search: broadcast the search terms

Symptom: search_corpus shuffled and sorted the whole keyword index to look up the few terms of the search texts.
Evidence: Spark could not tell that the terms are few and planned a sort-merge join; its sort held 151 MB in a task over 157 MB of text, and grew with the corpus.
Fix: the terms, as many as the search texts have words, are broadcast, so the index stays where it is.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 760 -> 601 s, shuffle 1.06 -> 0.81 GB, spill 0.22 -> 0.00 GB, read 0.56 -> 0.68 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 772 -> 261 MB; at 6 GB of input CPU 3656 -> 2522 s, shuffle 5.99 -> 4.99 GB, spill 18.24 -> 0.00 GB, read 3.85 -> 4.83 GB, longest task 73 -> 14 s, peak JVM execution memory of a task 1646 -> 751 MB; with hot keys, at 1 GB of input CPU 850 -> 630 s, shuffle 1.06 -> 0.81 GB, spill 0.13 -> 0.00 GB, read 0.56 -> 0.68 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 772 -> 261 MB.

@@ -26,7 +26,8 @@ def search_corpus(terms: DataFrame, index: DataFrame, limit: int = LIMIT) -> Dat
     weights for the search's terms, divided by the length of the vector of all
     its weights. Equal scores go by ``doc_id``; documents with score 0 are left out.
     """
-    found = index.join(terms, "term").groupBy("search", "doc_id").agg(F.sum("weight").alias("weight")).filter("weight > 0")
+    hits = index.join(F.broadcast(terms), "term")  # as many terms as the search texts have words
+    found = hits.groupBy("search", "doc_id").agg(F.sum("weight").alias("weight")).filter("weight > 0")
     # Only the documents found need their length.
     lengths = index.join(found.select("doc_id").distinct(), "doc_id", "left_semi").groupBy("doc_id").agg(
         F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")
